@@ -180,3 +180,122 @@ def cache_coordinate_drift(spark: SparkSession, folder: str) -> DataFrame:
     return (old.join(again, "postal_code")
             .select("postal_code", "source", "new_source", "lat", "lon", "new_lat", "new_lon",
                     great_circle_m(F.col("lat"), F.col("lon"), F.col("new_lat"), F.col("new_lon")).alias("distance_m")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views under their
+# names).  It restates the cascade in plain SQL so tests can compare it with
+# the Spark jobs above.
+GEOCODING_CTES = """
+extract AS (
+  SELECT municipality_id, postal_code, jobs, year,
+         replace(replace(postal_code, '-', ''), '.', '') AS clean_code
+  FROM establishment_years
+  WHERE municipality_id = '2931705' AND jobs > 0 AND postal_code IS NOT NULL
+    AND postal_code <> '99999999'
+),
+codes AS (SELECT clean_code, count(*) AS rows FROM extract GROUP BY clean_code),
+cache_entries AS (
+  SELECT DISTINCT ON (k) k AS postal_code, lat, lon, source
+  FROM (SELECT replace(replace(postal_code, '-', ''), '.', '') AS k, * FROM geocode_cache)
+  ORDER BY k, cached_at DESC, lat DESC NULLS LAST, lon DESC NULLS LAST, source DESC NULLS LAST
+),
+dir_raw AS (
+  SELECT postal_code, status,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+  FROM (SELECT DISTINCT postal_code, status, body FROM postal_replies)
+),
+dir_parts AS (
+  SELECT postal_code, status, obj,
+         json_extract_string(obj, '$.logradouro') AS street,
+         json_extract_string(obj, '$.bairro') AS neighbourhood,
+         json_extract_string(obj, '$.localidade') AS city,
+         json_extract_string(obj, '$.uf') AS state,
+         coalesce(list_contains(json_keys(obj), 'erro'), false) AS has_error
+  FROM dir_raw
+),
+dir_fields AS (
+  SELECT postal_code, status, street, neighbourhood, city, state, has_error,
+         coalesce(status = 200 AND obj IS NOT NULL AND NOT has_error AND length(street) > 0, false) AS usable
+  FROM dir_parts
+),
+directory AS (
+  SELECT *, CASE WHEN usable THEN concat_ws(', ', nullif(street, ''), nullif(neighbourhood, ''),
+                                             nullif(city, ''), nullif(state, '')) END AS address
+  FROM dir_fields
+),
+geo_raw AS (
+  SELECT address, status,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN body END AS arr
+  FROM (SELECT DISTINCT address, status, body FROM geocoder_replies)
+),
+geo_first AS (
+  SELECT address,
+         CAST(CASE WHEN status = 200 THEN coalesce(json_array_length(arr), 0) ELSE 0 END AS INTEGER) AS n_candidates,
+         TRY_CAST(json_extract_string(arr, '$[0].lat') AS DOUBLE) AS lat,
+         TRY_CAST(json_extract_string(arr, '$[0].lon') AS DOUBLE) AS lon,
+         status
+  FROM geo_raw
+),
+candidates AS (
+  SELECT address, n_candidates, lat, lon,
+         coalesce(status = 200 AND lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0, false) AS usable
+  FROM geo_first
+),
+pending AS (SELECT * FROM codes WHERE clean_code NOT IN (SELECT postal_code FROM cache_entries)),
+street_tier AS (
+  SELECT p.clean_code, d.address, g.lat, g.lon
+  FROM pending p JOIN directory d ON d.postal_code = p.clean_code AND d.usable
+  JOIN candidates g ON g.address = d.address AND g.usable
+),
+city_tier AS (
+  SELECT p.clean_code, g.lat, g.lon
+  FROM pending p JOIN candidates g ON g.address = 'Campo Alto, SB, Brasil, CEP ' || p.clean_code AND g.usable
+  WHERE p.clean_code NOT IN (SELECT clean_code FROM street_tier)
+),
+fallback_tier AS (
+  SELECT p.clean_code, coalesce(c.lat, -6.35) AS lat, coalesce(c.lon, -43.55) AS lon,
+         CASE WHEN c.prefix IS NULL THEN 'default' ELSE 'prefix' END AS source
+  FROM pending p LEFT JOIN prefix_centroids c ON c.prefix = substr(p.clean_code, 1, 4)
+  WHERE p.clean_code NOT IN (SELECT clean_code FROM street_tier)
+    AND p.clean_code NOT IN (SELECT clean_code FROM city_tier)
+),
+fresh AS (
+  SELECT clean_code, lat, lon, 'street' AS source FROM street_tier
+  UNION ALL SELECT clean_code, lat, lon, 'city' FROM city_tier
+  UNION ALL SELECT clean_code, lat, lon, source FROM fallback_tier
+),
+resolved AS (
+  SELECT c.clean_code, c.rows, e.lat, e.lon, e.source AS coord_source, true AS from_cache
+  FROM codes c JOIN cache_entries e ON e.postal_code = c.clean_code
+  UNION ALL
+  SELECT f.clean_code, c.rows, f.lat, f.lon, f.source, false FROM fresh f JOIN codes c USING (clean_code)
+),
+geocoded AS (
+  SELECT x.municipality_id, x.postal_code, x.clean_code, x.jobs, x.year, r.lat, r.lon, r.coord_source
+  FROM extract x LEFT JOIN resolved r USING (clean_code)
+),
+snapshot AS (
+  SELECT postal_code, lat, lon, source FROM cache_entries
+  UNION ALL SELECT clean_code, lat, lon, source FROM fresh
+)
+"""
+
+REGISTER_EXTRACT_SQL = f"WITH {GEOCODING_CTES} SELECT municipality_id, postal_code, jobs, year FROM extract"
+DIRECTORY_REPLY_FIELDS_SQL = (f"WITH {GEOCODING_CTES} SELECT postal_code, status, street, neighbourhood, city, "
+                              "state, has_error, usable, address FROM directory")
+GEOCODER_FIRST_CANDIDATE_SQL = f"WITH {GEOCODING_CTES} SELECT address, n_candidates, lat, lon, usable FROM candidates"
+PENDING_CODES_SQL = f"WITH {GEOCODING_CTES} SELECT clean_code, rows FROM pending"
+STREET_TIER_SQL = f"WITH {GEOCODING_CTES} SELECT clean_code, address, lat, lon FROM street_tier"
+CITY_TIER_SQL = f"WITH {GEOCODING_CTES} SELECT clean_code, lat, lon FROM city_tier"
+FALLBACK_TIER_SQL = f"WITH {GEOCODING_CTES} SELECT clean_code, lat, lon, source FROM fallback_tier"
+GEOCODE_ESTABLISHMENTS_SQL = f"WITH {GEOCODING_CTES} SELECT * FROM geocoded"
+CACHE_SNAPSHOT_SQL = f"WITH {GEOCODING_CTES} SELECT * FROM snapshot"
+COORDINATE_MAPPING_SQL = f"WITH {GEOCODING_CTES} SELECT postal_code, lat, lon FROM snapshot WHERE lat IS NOT NULL"
+TIER_COUNTS_SQL = (f"WITH {GEOCODING_CTES} SELECT from_cache, coord_source AS source, count(*) AS codes, "
+                   "CAST(sum(rows) AS BIGINT) AS rows FROM resolved GROUP BY ALL")
+GEOCODE_COVERAGE_SQL = (f"WITH {GEOCODING_CTES} SELECT count(lat) AS with_coordinates, count(*) AS total_rows, "
+                        "CASE WHEN count(*) > 0 THEN 100.0 * count(lat) / count(*) END AS pct FROM geocoded")
+JOBS_PER_POSTAL_CODE_SQL = (f"WITH {GEOCODING_CTES} SELECT clean_code, year, count(*) AS rows, "
+                            "CAST(sum(jobs) AS BIGINT) AS jobs, any_value(lat) AS lat, any_value(lon) AS lon, "
+                            "any_value(coord_source) AS coord_source FROM geocoded GROUP BY clean_code, year")

@@ -155,3 +155,118 @@ def high_density_zone_clusters(spark: SparkSession, folder: str, factor: float =
     return (members.join(per_cluster, ["year", "label"]).join(size, ["year", "label"])
             .select("year", F.col("node").alias("zone_id"), F.col("label").alias("cluster_id"),
                     "cluster_size", "cluster_jobs"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  The projection is written with exp/ln forms of the
+# hyperbolic functions and containment tests every segment of a feature (no
+# grid), so it shares no code with the Spark jobs.
+def _projection_sql() -> str:
+    from atlaspark.functions.geo import UTM_23S
+    e, big_a, alpha = UTM_23S.constants()
+    k = UTM_23S.k0 * big_a
+
+    def sinh(v):
+        return f"((exp({v}) - exp(-({v}))) / 2)"
+
+    def cosh(v):
+        return f"((exp({v}) + exp(-({v}))) / 2)"
+
+    def atanh(v):
+        return f"(0.5 * ln((1 + ({v})) / (1 - ({v}))))"
+
+    sx = " + ".join(f"{a!r} * cos({2 * j} * xi) * {sinh(f'{2 * j} * eta')}" for j, a in enumerate(alpha, 1))
+    sy = " + ".join(f"{a!r} * sin({2 * j} * xi) * {cosh(f'{2 * j} * eta')}" for j, a in enumerate(alpha, 1))
+    t = sinh(f"{atanh('sin(radians(lat))')} - {e!r} * {atanh(f'{e!r} * sin(radians(lat))')}")
+    return f"""
+pts AS (SELECT DISTINCT lat, lon FROM geocoded WHERE lat IS NOT NULL AND lon IS NOT NULL),
+pts_t AS (SELECT lat, lon, {t} AS t, radians(lon - ({UTM_23S.lon0!r})) AS dl FROM pts),
+pts_xe AS (SELECT lat, lon, atan2(t, cos(dl)) AS xi, {atanh('sin(dl) / sqrt(1 + t * t)')} AS eta FROM pts_t),
+projected AS (
+  SELECT lat, lon,
+         {UTM_23S.false_easting!r} + {k!r} * (eta + {sx}) AS x,
+         {UTM_23S.false_northing!r} + {k!r} * (xi + {sy}) AS y
+  FROM pts_xe
+)"""
+
+
+ZONE_SQL_CTES = r"""
+parts AS (SELECT zone_id, layer, name, geometry, unnest(generate_series(1, len(geometry))) AS pi FROM zones),
+ring_ix AS (SELECT zone_id, layer, name, geometry[pi] AS part, pi,
+                   unnest(generate_series(1, len(geometry[pi]))) AS ri FROM parts),
+ring_rows AS (SELECT zone_id, layer, name, pi, ri, part[ri] AS ring FROM ring_ix),
+seg_ix AS (
+  SELECT *, unnest(generate_series(1, CASE WHEN len(ring) = 0 THEN 0
+                                           WHEN ring[1] = ring[len(ring)] THEN len(ring) - 1
+                                           ELSE len(ring) END)) AS k
+  FROM ring_rows
+),
+segs AS (
+  SELECT zone_id, layer, name, pi - 1 AS part_no, ri - 1 AS ring_no, k - 1 AS seq,
+         ring[k].x AS x1, ring[k].y AS y1,
+         ring[CASE WHEN k = len(ring) THEN 1 ELSE k + 1 END].x AS x2,
+         ring[CASE WHEN k = len(ring) THEN 1 ELSE k + 1 END].y AS y2
+  FROM seg_ix
+),
+boxes AS (
+  SELECT zone_id, layer, min(least(x1, x2)) AS minx, max(greatest(x1, x2)) AS maxx,
+         min(least(y1, y2)) AS miny, max(greatest(y1, y2)) AS maxy
+  FROM segs GROUP BY zone_id, layer
+),
+names AS (
+  SELECT zone_id, layer,
+         coalesce(upper(regexp_replace(name,
+           '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0B}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0B}]+$',
+           '', 'g')), 'NONE') AS zone
+  FROM zones
+)"""
+
+MATCH_SQL_CTES = """
+cand AS (
+  SELECT p.lat, p.lon, p.x, p.y, b.zone_id, b.layer FROM projected p
+  JOIN boxes b ON p.x > b.minx AND p.x < b.maxx AND p.y > b.miny AND p.y < b.maxy
+),
+hits AS (
+  SELECT c.lat, c.lon, c.layer, c.zone_id,
+         sum(CASE WHEN (s.y1 > c.y) <> (s.y2 > c.y)
+                   AND c.x < s.x1 + (c.y - s.y1) * (s.x2 - s.x1) / (s.y2 - s.y1) THEN 1 ELSE 0 END) AS crossings,
+         bool_or((c.x - s.x1) * (s.y2 - s.y1) - (c.y - s.y1) * (s.x2 - s.x1) = 0
+                 AND c.x BETWEEN least(s.x1, s.x2) AND greatest(s.x1, s.x2)
+                 AND c.y BETWEEN least(s.y1, s.y2) AND greatest(s.y1, s.y2)) AS on_edge
+  FROM cand c JOIN segs s ON s.zone_id = c.zone_id
+  GROUP BY c.lat, c.lon, c.layer, c.zone_id
+),
+matches AS (SELECT lat, lon, layer, zone_id FROM hits WHERE crossings % 2 = 1 AND NOT on_edge),
+zonal_base AS (
+  SELECT m.layer, n.zone, g.year, CAST(sum(g.jobs) AS BIGINT) AS jobs, avg(g.lat) AS lat, avg(g.lon) AS lon
+  FROM geocoded g JOIN matches m ON m.lat = g.lat AND m.lon = g.lon
+  JOIN names n ON n.zone_id = m.zone_id
+  GROUP BY m.layer, n.zone, g.year
+),
+zonal AS (
+  SELECT layer, zone, year, jobs, lat, lon,
+         100.0 * jobs / sum(jobs) OVER (PARTITION BY layer, year) AS share_pct
+  FROM zonal_base
+)"""
+
+
+def _zonal_sql(select: str) -> str:
+    from atlaspark.plans.geocoding import GEOCODING_CTES
+    return f"WITH {GEOCODING_CTES}, {_projection_sql()}, {ZONE_SQL_CTES}, {MATCH_SQL_CTES} {select}"
+
+
+POINT_PROJECTION_SQL = _zonal_sql("SELECT lat, lon, x, y FROM projected")
+ZONAL_JOB_SQL = _zonal_sql("SELECT * FROM zonal")
+TOP_ZONES_ENTRY_SQL = _zonal_sql("""
+SELECT year, rank, zone, jobs, share_pct FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY jobs DESC, zone ASC) AS INTEGER) AS rank
+  FROM zonal WHERE layer = 'neighbourhood') WHERE rank <= 5""")
+YEAR_SUMMARY_SQL = _zonal_sql("""
+SELECT layer, year, CAST(sum(jobs) AS BIGINT) AS total_jobs, count(*) AS zones,
+       sum(jobs) / count(*) AS mean_jobs FROM zonal GROUP BY layer, year""")
+ASSIGNMENT_COVERAGE_SQL = _zonal_sql("""
+SELECT l.layer, count(m.zone_id) AS matched, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(m.zone_id) / count(*) END AS pct
+FROM geocoded g CROSS JOIN (VALUES ('neighbourhood'), ('district')) l(layer)
+LEFT JOIN matches m ON m.lat = g.lat AND m.lon = g.lon AND m.layer = l.layer
+GROUP BY l.layer""")
