@@ -43,7 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     for key, value in _CSV_TEXT_OPTIONS.items():
         if key != "emptyValue":
             reader = reader.option(key, value)
-    raw = reader.option("inferSchema", "false").option("emptyValue", "").csv(path)
+    # A null is written as an unquoted empty field and an empty string as "";
+    # a null marker that never occurs keeps the two apart when reading.
+    raw = (reader.option("inferSchema", "false").option("emptyValue", "").option("nullValue", "\u0000")
+           .csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV lacks columns {missing}")
