@@ -77,21 +77,17 @@ def address_lookups(addresses: DataFrame) -> DataFrame:
 
 
 def tier_results(addresses: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per code: street address and the usable street and city points.
+    """Per code: street address and the usable street and city points (null when unusable).
 
-    Both address tiers go through one join with the geocoder replies, then
-    fold back to one row per code.
+    Each address tier is a left join with the usable geocoder replies (one
+    row per address), so a code keeps exactly one row.
     """
-    usable = (candidates.where(F.col("usable"))
-              .select("address", F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon")))
-    asked = address_lookups(addresses).join(usable, "address", "left")
-    point = F.struct(F.col("g_lat").alias("lat"), F.col("g_lon").alias("lon"))
-    found = F.col("g_lat").isNotNull()
-    folded = asked.groupBy("clean_code").agg(
-        F.max(F.when(F.col("tier") == 2, F.col("address"))).alias("street_address"),
-        F.max(F.when((F.col("tier") == 2) & found, point)).alias("street"),
-        F.max(F.when((F.col("tier") == 3) & found, point)).alias("city"))
-    return folded
+    usable = candidates.where(F.col("usable")).select("address", "lat", "lon")
+    street = usable.select(F.col("address").alias("street_address"),
+                           F.struct("lat", "lon").alias("street"))
+    city = usable.select(F.col("address").alias("city_address"), F.struct("lat", "lon").alias("city"))
+    return (addresses.join(street, "street_address", "left").join(city, "city_address", "left")
+            .select("clean_code", "street_address", "street", "city"))
 
 
 def prefix_table(prefixes: DataFrame, settings: GeocodeSettings = GeocodeSettings()) -> DataFrame:

@@ -17,11 +17,13 @@ def materialise(df: DataFrame) -> tuple[DataFrame, int]:
     return written, written.count()
 
 
-def sized_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise a lookup side and hint a broadcast only if its row count is within ``max_rows``.
+def sized_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
+    """Hint a broadcast of a lookup side only if its row count is within ``max_rows``.
 
+    Without a known ``rows`` the side is first checkpointed and counted.
     Beyond the bound the join stays a shuffle join, where adaptive execution
     splits skewed partitions of the probe side.
     """
-    written, rows = materialise(df)
-    return F.broadcast(written) if rows <= max_rows else written
+    if rows is None:
+        df, rows = materialise(df)
+    return F.broadcast(df) if rows <= max_rows else df

@@ -16,10 +16,11 @@ ERROR_KEY = "erro"
 
 
 def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Stored replies of one key are identical copies; keep one (map-side combined)."""
-    cols = [c for c in df.columns if c != key]
-    return (df.groupBy(key).agg(F.min(F.struct(*cols)).alias("_r"))
-            .select(key, "_r.*"))
+    """Stored replies of one key are identical copies, so ``distinct`` keeps one per key.
+
+    The distinct is a hash aggregate on the row itself, combined map-side.
+    """
+    return df.distinct()
 
 
 def street_address(*parts: Column) -> Column:

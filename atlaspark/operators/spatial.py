@@ -85,14 +85,14 @@ def point_matches(points: DataFrame, cells: DataFrame, cell_m: float = DEFAULT_C
 
 
 def assign_rows(rows: DataFrame, matches: DataFrame, layers: Sequence[str] = LAYERS,
-                keys: Sequence[str] = ("lat", "lon")) -> DataFrame:
+                keys: Sequence[str] = ("lat", "lon"), rows_in_matches: int | None = None) -> DataFrame:
     """Per layer, each row paired with every feature it lies in, or once with a null zone.
 
     Rows are repeated once per layer by a generator (no join), then left-joined
     to the point matches, which are few: one per distinct point and feature.
     """
     per_layer = rows.withColumn("layer", F.explode(F.array(*[F.lit(l) for l in layers])))
-    m = sized_lookup(matches)
+    m = sized_lookup(matches, rows=rows_in_matches)
     return per_layer.join(m, [*keys, "layer"], "left")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.operators import geocode, geometry, replies, spatial, zonal
-from atlaspark.operators.joins import sized_lookup
+from atlaspark.operators.joins import materialise, sized_lookup
 from atlaspark.operators.register import TARGET_MUNICIPALITY, usable_for_mapping, with_clean_code
 from atlaspark.session import cut_lineage
 from atlaspark.sources.tables import Inputs, read_register
@@ -111,7 +111,8 @@ class Run:
                   .withColumn("from_cache", F.lit(True)))
         new = (self.fresh.select("clean_code", "lat", "lon", F.col("source").alias("coord_source"))
                .join(self.codes, "clean_code").withColumn("from_cache", F.lit(False)))
-        return cut_lineage(cached.select(*cols).unionByName(new.select(*cols)))
+        written, self.resolved_rows = materialise(cached.select(*cols).unionByName(new.select(*cols)))
+        return written
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -121,7 +122,8 @@ class Run:
     @cached_property
     def geocoded(self) -> DataFrame:
         """Extract rows with lat, lon, coord_source (and row_no, clean_code)."""
-        return geocode.attach_coordinates(self.extract, sized_lookup(self.resolved))
+        resolved = self.resolved
+        return geocode.attach_coordinates(self.extract, sized_lookup(resolved, rows=self.resolved_rows))
 
     # -- zones ------------------------------------------------------------
     @cached_property
@@ -135,13 +137,15 @@ class Run:
         """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (checkpointed)."""
         points = spatial.distinct_points(self.resolved)
         cells = spatial.zone_cells(self.zones, self.cell_m)
-        return cut_lineage(spatial.point_matches(points, cells, self.cell_m))
+        written, self.matches_rows = materialise(spatial.point_matches(points, cells, self.cell_m))
+        return written
 
     @cached_property
     def assigned(self) -> DataFrame:
         """Point-zone matches of every geocoded row, per layer (a row per feature, or one null)."""
         rows = self.geocoded.select("row_no", "clean_code", "lat", "lon", "jobs", "year", "coord_source")
-        return spatial.assign_rows(rows, self.matches, self.layers)
+        matches = self.matches
+        return spatial.assign_rows(rows, matches, self.layers, rows_in_matches=self.matches_rows)
 
     @cached_property
     def zonal(self) -> DataFrame:
