@@ -99,7 +99,7 @@ def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
-    return quality.input_profile(run.extract, run.entries, run.inputs.zones)
+    return quality.input_profile(run.extract, run.inputs.cache, run.inputs.zones)
 
 
 def jobs_per_postal_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,3 +299,68 @@ GEOCODE_COVERAGE_SQL = (f"WITH {GEOCODING_CTES} SELECT count(lat) AS with_coordi
 JOBS_PER_POSTAL_CODE_SQL = (f"WITH {GEOCODING_CTES} SELECT clean_code, year, count(*) AS rows, "
                             "CAST(sum(jobs) AS BIGINT) AS jobs, any_value(lat) AS lat, any_value(lon) AS lon, "
                             "any_value(coord_source) AS coord_source FROM geocoded GROUP BY clean_code, year")
+LOOKUP_ADDRESSES_SQL = f"""WITH {GEOCODING_CTES}
+SELECT c.clean_code, d.address AS street_address, 'Campo Alto, SB, Brasil, CEP ' || c.clean_code AS city_address,
+       substr(c.clean_code, 1, 4) AS prefix
+FROM codes c LEFT JOIN directory d ON d.postal_code = c.clean_code AND d.usable"""
+INPUT_PROFILE_SQL = f"""WITH {GEOCODING_CTES}
+SELECT (SELECT count(*) FROM extract) AS extract_rows,
+       (SELECT count(DISTINCT clean_code) FROM extract) AS distinct_codes,
+       (SELECT count(*) FROM cache_entries) AS cache_entries,
+       (SELECT count(*) FROM (SELECT replace(replace(postal_code, '-', ''), '.', '') AS k FROM geocode_cache
+                              GROUP BY k HAVING count(lat) = 0)) AS cache_misses,
+       (SELECT count(*) FROM zones WHERE layer = 'neighbourhood') AS neighbourhood_features,
+       (SELECT count(*) FROM zones WHERE layer = 'district') AS district_features"""
+SHARED_ADDRESS_CODES_SQL = f"""WITH {GEOCODING_CTES}
+SELECT s.address, s.n_codes, g.address IS NOT NULL AS found, g.lat, g.lon
+FROM (SELECT address, count(DISTINCT postal_code) AS n_codes FROM directory WHERE usable GROUP BY address
+      HAVING count(DISTINCT postal_code) >= 2) s
+LEFT JOIN candidates g ON g.address = s.address AND g.usable"""
+DIRECTORY_REPLY_FAILURES_SQL = f"""WITH {GEOCODING_CTES}
+SELECT reason, count(*) AS codes, CAST(sum(rows) AS BIGINT) AS rows FROM (
+  SELECT c.clean_code, c.rows,
+         CASE WHEN p.postal_code IS NULL THEN 'no_reply'
+              WHEN p.status <> 200 THEN 'status'
+              WHEN p.obj IS NULL THEN 'unparsable'
+              WHEN p.has_error THEN 'error'
+              WHEN coalesce(length(p.street), 0) = 0 THEN 'no_street'
+              ELSE 'ok' END AS reason
+  FROM codes c LEFT JOIN dir_parts p ON p.postal_code = c.clean_code)
+GROUP BY reason"""
+GEOCODER_MISS_ADDRESSES_SQL = f"""WITH {GEOCODING_CTES},
+asked AS (
+  SELECT d.address, c.clean_code FROM codes c JOIN directory d ON d.postal_code = c.clean_code AND d.usable
+  UNION ALL SELECT 'Campo Alto, SB, Brasil, CEP ' || clean_code, clean_code FROM codes),
+per_address AS (SELECT address, count(DISTINCT clean_code) AS codes FROM asked GROUP BY address),
+stored AS (SELECT DISTINCT address, status, body FROM geocoder_replies),
+judged AS (
+  SELECT a.address, a.codes,
+         CASE WHEN s.address IS NULL THEN 'no_reply'
+              WHEN s.status <> 200 THEN 'status'
+              WHEN NOT coalesce(json_valid(s.body) AND json_type(s.body) = 'ARRAY'
+                                AND json_array_length(s.body) > 0, false) THEN 'empty'
+              WHEN TRY_CAST(json_extract_string(s.body, '$[0].lat') AS DOUBLE) = 0
+                OR TRY_CAST(json_extract_string(s.body, '$[0].lon') AS DOUBLE) = 0 THEN 'zero'
+              WHEN TRY_CAST(json_extract_string(s.body, '$[0].lat') AS DOUBLE) IS NULL
+                OR TRY_CAST(json_extract_string(s.body, '$[0].lon') AS DOUBLE) IS NULL THEN 'unparsable' END AS reason
+  FROM per_address a LEFT JOIN stored s USING (address))
+SELECT address, reason, codes FROM judged WHERE reason IS NOT NULL"""
+CODE_PREFIX_COVERAGE_SQL = f"""WITH {GEOCODING_CTES}
+SELECT substr(clean_code, 1, 4) AS prefix, count(DISTINCT clean_code) AS codes, count(*) AS rows,
+       CAST(sum(jobs) AS BIGINT) AS jobs,
+       substr(clean_code, 1, 4) IN (SELECT prefix FROM prefix_centroids) AS has_centroid,
+       count(*) FILTER (WHERE coord_source = 'street') AS street_rows,
+       count(*) FILTER (WHERE coord_source = 'city') AS city_rows,
+       count(*) FILTER (WHERE coord_source = 'prefix') AS prefix_rows,
+       count(*) FILTER (WHERE coord_source = 'default') AS default_rows,
+       count(*) FILTER (WHERE coord_source IS NULL) AS null_rows
+FROM geocoded GROUP BY substr(clean_code, 1, 4)"""
+GEOCODE_OUTLIERS_SQL = f"""WITH {GEOCODING_CTES},
+dist AS (
+  SELECT r.clean_code, r.coord_source, r.lat, r.lon,
+         2 * 6371008.8 * asin(sqrt(least(1, sin(radians(p.lat - r.lat) / 2) ** 2
+             + cos(radians(r.lat)) * cos(radians(p.lat)) * sin(radians(p.lon - r.lon) / 2) ** 2))) AS distance_m
+  FROM resolved r JOIN prefix_centroids p ON p.prefix = substr(r.clean_code, 1, 4) WHERE r.lat IS NOT NULL)
+SELECT d.clean_code, d.coord_source, d.lat, d.lon, d.distance_m, count(*) AS rows, CAST(sum(x.jobs) AS BIGINT) AS jobs
+FROM dist d JOIN extract x USING (clean_code) WHERE d.distance_m > 5000
+GROUP BY d.clean_code, d.coord_source, d.lat, d.lon, d.distance_m"""

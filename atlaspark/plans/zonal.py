@@ -270,3 +270,108 @@ SELECT l.layer, count(m.zone_id) AS matched, count(*) AS total,
 FROM geocoded g CROSS JOIN (VALUES ('neighbourhood'), ('district')) l(layer)
 LEFT JOIN matches m ON m.lat = g.lat AND m.lon = g.lon AND m.layer = l.layer
 GROUP BY l.layer""")
+
+TOP_ZONES_RANKED_SQL = _zonal_sql("""
+SELECT layer, year, rank, zone, jobs, share_pct FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY layer, year ORDER BY jobs DESC, zone ASC) AS INTEGER) AS rank
+  FROM zonal) WHERE rank <= 5""")
+JOBS_ROLLUP_TOTALS_SQL = _zonal_sql("""
+SELECT layer, year, CAST(sum(jobs) AS BIGINT) AS jobs FROM zonal GROUP BY layer, year
+UNION ALL SELECT layer, NULL, CAST(sum(jobs) AS BIGINT) FROM zonal GROUP BY layer""")
+DISTINCT_YEARS_SQL = _zonal_sql("""
+SELECT l.layer, y.year, EXISTS (SELECT 1 FROM zonal z WHERE z.layer = l.layer AND z.year = y.year) AS in_aggregate
+FROM (SELECT DISTINCT year FROM geocoded) y CROSS JOIN (VALUES ('neighbourhood'), ('district')) l(layer)""")
+ZONE_FILL_LISTING_SQL = _zonal_sql("""
+SELECT n.zone_id, n.layer, y.year, n.zone, CAST(coalesce(z.jobs, 0) AS BIGINT) AS jobs, z.share_pct
+FROM names n CROSS JOIN (SELECT DISTINCT year FROM geocoded) y
+LEFT JOIN zonal z ON z.layer = n.layer AND z.zone = n.zone AND z.year = y.year""")
+ZONES_WITHOUT_JOBS_SQL = _zonal_sql("""
+SELECT n.zone_id, y.year, n.layer, n.zone
+FROM names n CROSS JOIN (SELECT DISTINCT year FROM geocoded) y
+WHERE NOT EXISTS (SELECT 1 FROM zonal z WHERE z.layer = n.layer AND z.zone = n.zone AND z.year = y.year)""")
+
+
+def _zonal_sql_with(ctes: str, select: str) -> str:
+    from atlaspark.plans.geocoding import GEOCODING_CTES
+    return f"WITH {GEOCODING_CTES}, {_projection_sql()}, {ZONE_SQL_CTES}, {MATCH_SQL_CTES}, {ctes} {select}"
+
+
+YEAR_PAIRS_CTES = """
+year_list AS (SELECT layer, year, lag(year) OVER (PARTITION BY layer ORDER BY year) AS prev_year
+              FROM (SELECT DISTINCT layer, year FROM zonal)),
+pairs AS (SELECT * FROM year_list WHERE prev_year IS NOT NULL),
+ranks AS (SELECT layer, zone, year,
+                 CAST(row_number() OVER (PARTITION BY layer, year ORDER BY jobs DESC, zone ASC) AS INTEGER) AS rank
+          FROM zonal)"""
+
+ZONE_YEAR_OVER_YEAR_SQL = _zonal_sql_with(YEAR_PAIRS_CTES + """,
+zones_in AS (
+  SELECT p.layer, z.zone, p.year, p.prev_year FROM pairs p JOIN zonal z ON z.layer = p.layer AND z.year = p.year
+  UNION SELECT p.layer, z.zone, p.year, p.prev_year FROM pairs p JOIN zonal z ON z.layer = p.layer AND z.year = p.prev_year)""", """
+SELECT k.layer, k.zone, k.year, k.prev_year, CAST(coalesce(c.jobs, 0) AS BIGINT) AS jobs,
+       CAST(coalesce(p.jobs, 0) AS BIGINT) AS prev_jobs,
+       CAST(coalesce(c.jobs, 0) - coalesce(p.jobs, 0) AS BIGINT) AS change,
+       CASE WHEN coalesce(p.jobs, 0) <> 0 THEN 100.0 * (coalesce(c.jobs, 0) - p.jobs) / p.jobs END AS pct_change,
+       coalesce(c.share_pct, 0) - coalesce(p.share_pct, 0) AS share_change
+FROM zones_in k
+LEFT JOIN zonal c ON c.layer = k.layer AND c.zone = k.zone AND c.year = k.year
+LEFT JOIN zonal p ON p.layer = k.layer AND p.zone = k.zone AND p.year = k.prev_year""")
+
+ZONE_RANK_MOVEMENT_SQL = _zonal_sql_with(YEAR_PAIRS_CTES, """
+SELECT r.layer, r.zone, r.year, r.rank, q.rank AS prev_rank, CAST(q.rank - r.rank AS INTEGER) AS moved
+FROM pairs p JOIN ranks r ON r.layer = p.layer AND r.year = p.year
+JOIN ranks q ON q.layer = p.layer AND q.year = p.prev_year AND q.zone = r.zone""")
+
+TOP5_CONCENTRATION_SQL = _zonal_sql_with(YEAR_PAIRS_CTES, """
+SELECT z.layer, z.year, count(*) AS zones,
+       sum(CASE WHEN r.rank <= 5 THEN z.share_pct ELSE 0 END) AS top5_share,
+       sum((z.share_pct / 100) * (z.share_pct / 100)) AS hhi,
+       CASE WHEN sum((z.share_pct / 100) * (z.share_pct / 100)) <> 0
+            THEN 1 / sum((z.share_pct / 100) * (z.share_pct / 100)) END AS effective_zones
+FROM zonal z JOIN ranks r USING (layer, zone, year) GROUP BY z.layer, z.year""")
+
+ASSIGNED_CTES = """
+assigned AS (
+  SELECT l.layer, g.year, g.jobs, g.lat, g.lon, g.clean_code, g.coord_source, m.zone_id, n.zone
+  FROM geocoded g CROSS JOIN (VALUES ('neighbourhood'), ('district')) l(layer)
+  LEFT JOIN matches m ON m.lat = g.lat AND m.lon = g.lon AND m.layer = l.layer
+  LEFT JOIN names n ON n.zone_id = m.zone_id)"""
+
+UNASSIGNED_GEOCODED_ROWS_SQL = _zonal_sql_with(ASSIGNED_CTES, """
+SELECT layer, year, coord_source, count(*) AS rows, CAST(sum(jobs) AS BIGINT) AS jobs,
+       count(DISTINCT clean_code) AS codes
+FROM assigned WHERE zone_id IS NULL GROUP BY layer, year, coord_source""")
+
+FALLBACK_EXPOSURE_BY_ZONE_SQL = _zonal_sql_with(ASSIGNED_CTES, """
+SELECT layer, zone, year, street_jobs, city_jobs, prefix_jobs, default_jobs,
+       CASE WHEN street_jobs + city_jobs + prefix_jobs + default_jobs <> 0
+            THEN 100.0 * (prefix_jobs + default_jobs) / (street_jobs + city_jobs + prefix_jobs + default_jobs) END
+         AS fallback_pct
+FROM (SELECT layer, zone, year,
+             CAST(coalesce(sum(jobs) FILTER (WHERE coord_source = 'street'), 0) AS BIGINT) AS street_jobs,
+             CAST(coalesce(sum(jobs) FILTER (WHERE coord_source = 'city'), 0) AS BIGINT) AS city_jobs,
+             CAST(coalesce(sum(jobs) FILTER (WHERE coord_source = 'prefix'), 0) AS BIGINT) AS prefix_jobs,
+             CAST(coalesce(sum(jobs) FILTER (WHERE coord_source = 'default'), 0) AS BIGINT) AS default_jobs
+      FROM assigned WHERE zone_id IS NOT NULL GROUP BY layer, zone, year)""")
+
+CROSS_LAYER_JOBS_SQL = _zonal_sql("""
+SELECT g.year, na.zone AS neighbourhood, nb.zone AS district, CAST(sum(g.jobs) AS BIGINT) AS jobs
+FROM geocoded g
+JOIN matches a ON a.lat = g.lat AND a.lon = g.lon AND a.layer = 'neighbourhood'
+JOIN matches b ON b.lat = g.lat AND b.lon = g.lon AND b.layer = 'district'
+JOIN names na ON na.zone_id = a.zone_id JOIN names nb ON nb.zone_id = b.zone_id
+GROUP BY g.year, na.zone, nb.zone""")
+
+OVERLAPPING_ASSIGNMENTS_SQL = _zonal_sql("""
+SELECT a.layer, a.zone_id AS zone_a_id, b.zone_id AS zone_b_id, count(*) AS rows, CAST(sum(g.jobs) AS BIGINT) AS jobs
+FROM geocoded g
+JOIN matches a ON a.lat = g.lat AND a.lon = g.lon
+JOIN matches b ON b.lat = g.lat AND b.lon = g.lon AND b.layer = a.layer AND a.zone_id < b.zone_id
+GROUP BY a.layer, a.zone_id, b.zone_id""")
+
+HOTSPOT_GRID_CELLS_SQL = _zonal_sql("""
+SELECT year, cx, cy, rows, jobs,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY jobs DESC, cx, cy) AS INTEGER) AS cell_rank
+FROM (SELECT g.year, CAST(floor(p.x / 500) AS BIGINT) AS cx, CAST(floor(p.y / 500) AS BIGINT) AS cy,
+             count(*) AS rows, CAST(sum(g.jobs) AS BIGINT) AS jobs
+      FROM geocoded g JOIN projected p ON p.lat = g.lat AND p.lon = g.lon GROUP BY ALL)""")
