@@ -26,8 +26,13 @@ KLL_K = 400
 
 
 def approx_distinct(df: DataFrame, keys: list[str], value: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct non-null ``value`` per group (``approx_codes``)."""
-    return (df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(value), lg_k).alias("_s"))
+    """Estimated distinct non-null ``value`` per group (``approx_codes``).
+
+    The sketch is fed a 64-bit hash of the value: the sketch skips empty
+    strings, which are real values here.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(F.col(value)))
+    return (df.groupBy(*keys).agg(F.hll_sketch_agg(hashed, lg_k).alias("_s"))
             .select(*keys, F.hll_sketch_estimate("_s").cast("long").alias("approx_codes")))
 
 
