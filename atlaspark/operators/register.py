@@ -31,7 +31,9 @@ def usable_for_mapping(municipality: Column | str | None = None,
             & (F.col("postal_code") != F.lit(SENTINEL_CODE)))
     if years is not None:
         cond = cond & F.col("year").isin([int(y) for y in years])
-    return F.coalesce(cond, F.lit(False))
+    # Plain comparisons (no coalesce) so the predicate reaches the Parquet scan;
+    # a null result drops the row as false would.
+    return cond
 
 
 def register_extract(register: DataFrame, municipality: str = TARGET_MUNICIPALITY,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects; AQE coalesces small shuffles and
@@ -70,10 +71,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+
+    The frame is persisted first so the checkpoint computes it once (an eager
+    checkpoint otherwise runs the plan for the count and again for the write);
+    the persisted copy is released once the checkpoint files exist.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
 
 
 __all__ = ["build_session", "checkpoint_dir", "ensure_checkpoint_dir", "work_path",
