@@ -15,12 +15,14 @@ DIRECTORY_FIELDS = [("street", "logradouro"), ("neighbourhood", "bairro"),
 ERROR_KEY = "erro"
 
 
-def _one_per_key(df: DataFrame, key: str) -> DataFrame:
+def one_per_key(parsed: DataFrame) -> DataFrame:
     """Stored replies of one key are identical copies, so ``distinct`` keeps one per key.
 
-    The distinct is a hash aggregate on the row itself, combined map-side.
+    It runs on the parsed columns, never on the raw bodies: each reply is
+    parsed where it is read, and only the small parsed row is hashed,
+    combined map-side and shuffled.
     """
-    return df.distinct()
+    return parsed.distinct()
 
 
 def street_address(*parts: Column) -> Column:
@@ -30,19 +32,18 @@ def street_address(*parts: Column) -> Column:
 
 def parse_directory_replies(postal_replies: DataFrame) -> DataFrame:
     """Directory replies parsed, one per code, with an ``is_object`` flag for diagnostics."""
-    replies = _one_per_key(postal_replies.select("postal_code", "status", "body"), "postal_code")
     body = F.from_json(F.col("body"), "map<string,string>")
-    parsed = replies.withColumn("_m", body)
+    parsed = postal_replies.select("postal_code", "status", body.alias("_m"))
     fields = {name: F.col("_m").getItem(key) for name, key in DIRECTORY_FIELDS}
     has_error = F.coalesce(F.map_contains_key(F.col("_m"), ERROR_KEY), F.lit(False))
     usable = F.coalesce((F.col("status") == 200) & F.col("_m").isNotNull() & ~has_error
                         & (F.length(fields["street"]) > 0), F.lit(False))
-    return parsed.select(
+    return one_per_key(parsed.select(
         "postal_code", "status",
         *[fields[name].alias(name) for name, _ in DIRECTORY_FIELDS],
         has_error.alias("has_error"), usable.alias("usable"),
         F.when(usable, street_address(*[fields[name] for name, _ in DIRECTORY_FIELDS])).alias("address"),
-        F.col("_m").isNotNull().alias("is_object"))
+        F.col("_m").isNotNull().alias("is_object")))
 
 
 def directory_reply_fields(postal_replies: DataFrame) -> DataFrame:
@@ -55,22 +56,37 @@ def _number(text: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+# Only the first candidate's coordinates are read from a geocoder reply; the
+# rest of each candidate (names, ids, scores) is skipped by the parser.
+CANDIDATES = "array<struct<lat:string,lon:string>>"
+
+
+def candidate_list(body: Column) -> Column:
+    """The reply's candidates, parsed once; null unless the body is a JSON array."""
+    return F.when(F.regexp_like(body, F.lit(r"^\s*\[")), F.from_json(body, CANDIDATES))
+
+
 def geocoder_first_candidate(geocoder_replies: DataFrame) -> DataFrame:
     """One row per asked address: candidate count and the first candidate's usable point.
 
     A zero or unparsable first candidate is never replaced by a later one.
+    Each body is parsed a single time, where it is read.
     """
-    replies = _one_per_key(geocoder_replies.select("address", "status", "body"), "address")
     ok = F.col("status") == 200
-    n = F.when(ok, F.coalesce(F.json_array_length(F.col("body")), F.lit(0))).otherwise(F.lit(0))
-    is_array = F.json_array_length(F.col("body")).isNotNull()
-    lat = F.when(is_array, _number(F.get_json_object(F.col("body"), "$[0].lat")))
-    lon = F.when(is_array, _number(F.get_json_object(F.col("body"), "$[0].lon")))
-    out = replies.select("address", "status", n.cast("int").alias("n_candidates"),
-                         lat.alias("lat"), lon.alias("lon"))
+    parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"))
+    n = F.when(ok & F.col("_c").isNotNull(), F.size(F.col("_c"))).otherwise(F.lit(0))
+    first = F.get(F.col("_c"), 0)
+    out = parsed.select("address", "status", n.cast("int").alias("n_candidates"),
+                        _number(first["lat"]).alias("lat"), _number(first["lon"]).alias("lon"))
     usable = F.coalesce(ok & F.col("lat").isNotNull() & F.col("lon").isNotNull()
                         & (F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False))
-    return out.withColumn("usable", usable)
+    return one_per_key(out.withColumn("usable", usable))
+
+
+def geocoder_reply_reasons(geocoder_replies: DataFrame) -> DataFrame:
+    """One row per asked address with the reason it gave no usable point (null when it did)."""
+    parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"))
+    return one_per_key(parsed.select("address", geocoder_failure_reason(F.col("_c")).alias("reason")))
 
 
 def directory_failure_reason() -> Column:
@@ -83,14 +99,15 @@ def directory_failure_reason() -> Column:
             .otherwise(F.lit("ok")))
 
 
-def geocoder_failure_reason() -> Column:
-    """Why an address gave no usable point (null when it did), first cause first."""
-    first_lat = F.get_json_object(F.col("body"), "$[0].lat")
-    first_lon = F.get_json_object(F.col("body"), "$[0].lon")
-    lat, lon = _number(first_lat), _number(first_lon)
+def geocoder_failure_reason(candidates: Column) -> Column:
+    """Why an address gave no usable point (null when it did), first cause first.
+
+    ``candidates`` is the reply's parsed candidate list (see :func:`candidate_list`).
+    """
+    first = F.get(candidates, 0)
+    lat, lon = _number(first["lat"]), _number(first["lon"])
     return (F.when(F.col("status").isNull(), F.lit("no_reply"))
             .when(F.col("status") != 200, F.lit("status"))
-            .when(F.coalesce(F.json_array_length(F.col("body")), F.lit(0)) == 0, F.lit("empty"))
+            .when(candidates.isNull() | (F.size(candidates) == 0), F.lit("empty"))
             .when((lat == 0) | (lon == 0), F.lit("zero"))
             .when(lat.isNull() | lon.isNull(), F.lit("unparsable")))
-

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.operators import geocode, quality, register
+from atlaspark.operators import geocode, quality, register, replies
 from atlaspark.plans.run import Run
 
 GEOCODED_COLUMNS = ["municipality_id", "postal_code", "clean_code", "jobs", "year", "lat", "lon", "coord_source"]
@@ -131,9 +131,7 @@ def geocoder_miss_addresses(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     addresses = geocode.lookup_addresses(run.codes.select("clean_code"), run.directory, run.settings)
     lookups = geocode.address_lookups(addresses)
-    from atlaspark.operators.replies import _one_per_key
-    stored = _one_per_key(run.inputs.geocoder_replies.select("address", "status", "body"), "address")
-    return quality.geocoder_misses(lookups, stored)
+    return quality.geocoder_misses(lookups, replies.geocoder_reply_reasons(run.inputs.geocoder_replies))
 
 
 def code_prefix_coverage(spark: SparkSession, folder: str) -> DataFrame:

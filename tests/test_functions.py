@@ -112,7 +112,8 @@ def test_geocoder_first_candidate_never_uses_later_ones(spark):
     rows = [("a", 200, '[{"lat":"0.0","lon":"-42.8"},{"lat":"-5.1","lon":"-42.8"}]'),
             ("b", 200, "[]"), ("c", 503, ""), ("d", 200, '[{"lat":"-5.1","lon":""}]'),
             ("e", 200, '[{"lat":"-5.1","lon":"-42.8"},{"lat":"-9.0","lon":"-40.0"}]'),
-            ("f", 200, '{"lat":"-5.1","lon":"-42.8"}')]
+            ("f", 200, '{"lat":"-5.1","lon":"-42.8"}'),
+            ("g", 200, ' \n[{"lat": -5.2, "lon": -42.7}]'), ("h", 200, "<html>busy</html>")]
     df = spark.createDataFrame(rows, "address string, status int, body string") \
         .withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
     got = {r.address: r for r in replies.geocoder_first_candidate(df).collect()}
@@ -122,6 +123,8 @@ def test_geocoder_first_candidate_never_uses_later_ones(spark):
     assert not got["d"].usable and got["d"].lon is None
     assert got["e"].usable and (got["e"].lat, got["e"].lon) == (-5.1, -42.8)
     assert not got["f"].usable and got["f"].n_candidates == 0
+    assert got["g"].usable and (got["g"].lat, got["g"].lon) == (-5.2, -42.7) and got["g"].n_candidates == 1
+    assert not got["h"].usable and got["h"].n_candidates == 0
 
 
 def test_cascade_prefix_and_default(spark):
