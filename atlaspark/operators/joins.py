@@ -11,9 +11,9 @@ from atlaspark.session import cut_lineage
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def materialise(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` to the shared folder and count it (the count reads the written files)."""
-    written = cut_lineage(df)
+def materialise(df: DataFrame, name: str = "lookup") -> tuple[DataFrame, int]:
+    """Write ``df`` to the shared folder and count it (the count reads only Parquet footers)."""
+    written = cut_lineage(df, name)
     return written, written.count()
 
 

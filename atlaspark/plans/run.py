@@ -1,9 +1,9 @@
 """One run over a folder of input tables: the shared, lazily built stages.
 
 Stages that later stages read more than once (the resolved codes, the
-point-zone matches, the zonal table) are checkpointed to the cluster's
-shared checkpoint folder, which cuts their lineage and lets every consumer
-read the written result.
+point-zone matches, the zonal table) are written as Parquet tables to the
+cluster's shared checkpoint folder, which cuts their lineage and lets every
+consumer read the written result.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ class Run:
     def fresh(self) -> DataFrame:
         """Pending codes resolved by tiers 2-5, with per-tier diagnostics (checkpointed)."""
         return cut_lineage(geocode.resolve_pending(self.pending, self.directory, self.candidates,
-                                                   self.inputs.prefixes, self.settings))
+                                                   self.inputs.prefixes, self.settings), "fresh-codes")
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -111,7 +111,8 @@ class Run:
                   .withColumn("from_cache", F.lit(True)))
         new = (self.fresh.select("clean_code", "lat", "lon", F.col("source").alias("coord_source"))
                .join(self.codes, "clean_code").withColumn("from_cache", F.lit(False)))
-        written, self.resolved_rows = materialise(cached.select(*cols).unionByName(new.select(*cols)))
+        written, self.resolved_rows = materialise(cached.select(*cols).unionByName(new.select(*cols)),
+                                                 "resolved-codes")
         return written
 
     @cached_property
@@ -137,7 +138,8 @@ class Run:
         """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (checkpointed)."""
         points = spatial.distinct_points(self.resolved)
         cells = spatial.zone_cells(self.zones, self.cell_m)
-        written, self.matches_rows = materialise(spatial.point_matches(points, cells, self.cell_m))
+        written, self.matches_rows = materialise(spatial.point_matches(points, cells, self.cell_m),
+                                                "point-matches")
         return written
 
     @cached_property
@@ -149,7 +151,7 @@ class Run:
 
     @cached_property
     def zonal(self) -> DataFrame:
-        return cut_lineage(zonal.zonal_totals(self.assigned))
+        return cut_lineage(zonal.zonal_totals(self.assigned), "zone-year")
 
     @cached_property
     def years(self) -> list[int]:

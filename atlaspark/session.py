@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library expects; AQE coalesces small shuffles and
@@ -72,17 +71,17 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    The frame is persisted first so the checkpoint computes it once (an eager
-    checkpoint otherwise runs the plan for the count and again for the write);
-    the persisted copy is released once the checkpoint files exist.
+    One job computes and writes the stage; every later reader scans the
+    written files, so the stage's lineage is cut and a lost executor costs a
+    re-read of files, never a recomputation of the plan behind them.  The
+    files also give the optimizer real sizes for the next joins.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = held.checkpoint(eager=True)
-    held.unpersist()
-    return out
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 __all__ = ["build_session", "checkpoint_dir", "ensure_checkpoint_dir", "work_path",
