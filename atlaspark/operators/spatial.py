@@ -84,6 +84,20 @@ def point_matches(points: DataFrame, cells: DataFrame, cell_m: float = DEFAULT_C
     return p.join(z, cond).select(*[p[k] for k in keys], z["layer"], z["zone_id"], z["zone"])
 
 
+def tag_points(points: DataFrame, cells: DataFrame, cell_m: float = DEFAULT_CELL_M) -> DataFrame:
+    """Every row of ``points`` (projected x, y) with ``zone`` of each feature it lies strictly in.
+
+    A left join onto the cell table: a row in no feature keeps one row with a
+    null zone, a row in overlapping features gets one row per feature.  With
+    the cell table broadcast, the rows are never shuffled.
+    """
+    p = (points.withColumn("_cx", F.floor(F.col("x") / cell_m))
+         .withColumn("_cy", F.floor(F.col("y") / cell_m)))
+    z = sized_lookup(cells, max_rows=500_000).select("cx", "cy", "edges", "zone")
+    cond = [p["_cx"] == z["cx"], p["_cy"] == z["cy"], inside(z["edges"], p["x"], p["y"])]
+    return p.join(z, cond, "left").select(*[p[c] for c in points.columns], z["zone"])
+
+
 def assign_rows(rows: DataFrame, matches: DataFrame, layers: Sequence[str] = LAYERS,
                 keys: Sequence[str] = ("lat", "lon"), rows_in_matches: int | None = None) -> DataFrame:
     """Per layer, each row paired with every feature it lies in, or once with a null zone.

@@ -188,3 +188,18 @@ def test_point_in_polygon_edges_holes_and_notches(spark, cell):
     want = {("inside", 1), ("inside", 3), ("edge", 3), ("vertex", 3), ("hole_edge", 3), ("in_hole", 3),
             ("notch", 3), ("notch_in", 2), ("notch_in", 3), ("overlap", 1), ("overlap", 3), ("overlap", 4)}
     assert got == want
+
+
+def test_tag_points_keeps_every_row(spark):
+    z = zones_df(spark, [
+        (1, "neighbourhood", " Left ", [[square(0, 0, 4, 4), square(1, 1, 2, 2)]]),
+        (2, "neighbourhood", "right", [[square(4, 0, 8, 4)]]),
+        (3, "neighbourhood", "over", [[square(6, 0, 10, 4)]]),
+    ])
+    pts = spark.createDataFrame([
+        (1, 0.5, 0.5), (2, 1.5, 1.5), (3, 4.0, 2.0), (4, 5.0, 1.0), (5, 7.0, 1.0), (6, 50.0, 50.0),
+        (7, None, None), (7, None, None),
+    ], "k int, x double, y double")
+    got = sorted((r.k, r.zone) for r in spatial.tag_points(pts, spatial.zone_cells(z, 1.0), 1.0).collect())
+    assert got == [(1, "LEFT"), (2, None), (3, None), (4, "RIGHT"), (5, "OVER"), (5, "RIGHT"), (6, None),
+                   (7, None), (7, None)]
