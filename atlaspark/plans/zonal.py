@@ -111,13 +111,19 @@ def approx_zone_job_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotspot_grid_cells(spark: SparkSession, folder: str, cell_m: float = 500.0) -> DataFrame:
-    """Jobs per square grid cell and year, ranked densest first."""
+    """Jobs per square grid cell and year, ranked densest first.
+
+    Rows are first totalled per year and point (combined map-side), so the
+    projection runs once per distinct point and year, not once per row.
+    """
     from pyspark.sql import Window
     run = Run(spark, folder)
-    pts = run.geocoded.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    pts = (run.geocoded.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+           .groupBy("year", "lat", "lon").agg(F.count(F.lit(1)).alias("rows"), F.sum("jobs").alias("jobs")))
     p = project(F.col("lat"), F.col("lon"))
-    cells = (pts.select("year", "jobs", F.floor(p.x / cell_m).alias("cx"), F.floor(p.y / cell_m).alias("cy"))
-             .groupBy("year", "cx", "cy").agg(F.count(F.lit(1)).alias("rows"), F.sum("jobs").cast("long").alias("jobs")))
+    cells = (pts.select("year", "rows", "jobs", F.floor(p.x / cell_m).alias("cx"), F.floor(p.y / cell_m).alias("cy"))
+             .groupBy("year", "cx", "cy").agg(F.sum("rows").cast("long").alias("rows"),
+                                              F.sum("jobs").cast("long").alias("jobs")))
     w = Window.partitionBy("year").orderBy(F.desc("jobs"), "cx", "cy")
     return cells.withColumn("cell_rank", F.row_number().over(w).cast("int"))
 
