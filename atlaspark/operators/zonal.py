@@ -34,6 +34,33 @@ def zonal_totals(assigned: DataFrame) -> DataFrame:
     return agg.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("jobs"), total)).select(*ZONAL_COLUMNS)
 
 
+def point_year_totals(rows: DataFrame) -> DataFrame:
+    """Rows with coordinates totalled per year and point: ``rows`` and ``jobs``.
+
+    Combined map-side, so however many register rows share a point (a city's
+    general postal code holds a large share), the output is bounded by the
+    distinct points times the years.
+    """
+    located = rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return located.groupBy("year", "lat", "lon").agg(F.count(F.lit(1)).alias("rows"), F.sum("jobs").alias("jobs"))
+
+
+def zonal_totals_by_point(matched: DataFrame) -> DataFrame:
+    """:func:`zonal_totals` from per-point totals joined to the features each point lies in.
+
+    ``matched`` holds layer, zone, year, lat, lon, rows and jobs, one row per
+    point-year and feature.  The mean of a zone's row coordinates is the
+    row-weighted mean of its points.
+    """
+    rows = F.col("rows")
+    agg = (matched.groupBy("layer", "zone", "year")
+           .agg(F.sum("jobs").cast("long").alias("jobs"),
+                (F.sum(F.col("lat") * rows) / F.sum(rows)).alias("lat"),
+                (F.sum(F.col("lon") * rows) / F.sum(rows)).alias("lon")))
+    total = F.sum("jobs").over(Window.partitionBy("layer", "year"))
+    return agg.withColumn("share_pct", F.try_divide(F.lit(100.0) * F.col("jobs"), total)).select(*ZONAL_COLUMNS)
+
+
 def ranked(zonal: DataFrame) -> DataFrame:
     """Rank zones per layer and year by jobs descending, ties by zone in code-point order."""
     w = Window.partitionBy("layer", "year").orderBy(F.desc("jobs"), F.asc("zone"))

@@ -151,7 +151,11 @@ class Run:
 
     @cached_property
     def zonal(self) -> DataFrame:
-        return cut_lineage(zonal.zonal_totals(self.assigned), "zone-year")
+        """Zone-year totals, built from per-point totals so the join never sees register rows."""
+        per_point = zonal.point_year_totals(self.geocoded)
+        matches = self.matches
+        joined = per_point.join(sized_lookup(matches, rows=self.matches_rows), ["lat", "lon"])
+        return cut_lineage(zonal.zonal_totals_by_point(joined), "zone-year")
 
     @cached_property
     def years(self) -> list[int]:
