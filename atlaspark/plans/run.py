@@ -96,25 +96,34 @@ class Run:
     def pending(self) -> DataFrame:
         return geocode.pending_codes(self.codes, self.entries)
 
-    @cached_property
-    def fresh(self) -> DataFrame:
-        """Pending codes resolved by tiers 2-5, with per-tier diagnostics (checkpointed)."""
-        return cut_lineage(geocode.resolve_pending(self.pending, self.directory, self.candidates,
-                                                   self.inputs.prefixes, self.settings), "fresh-codes")
-
     @cached_property
     def resolved(self) -> DataFrame:
-        """Every distinct extract code: rows, lat, lon, coord_source, from_cache (checkpointed)."""
-        cols = ["clean_code", "rows", "lat", "lon", "coord_source", "from_cache"]
+        """Every distinct extract code: rows, lat, lon, coord_source, from_cache (written once).
+
+        Codes the cache lacked also carry the cascade's diagnostics
+        (street_address, street, city, has_prefix); they are null for cache hits.
+        """
+        point = "struct<lat:double,lon:double>"
         cached = (self.codes.join(self.entries.select(F.col("postal_code").alias("clean_code"), "lat", "lon",
                                                       F.col("source").alias("coord_source")), "clean_code")
-                  .withColumn("from_cache", F.lit(True)))
-        new = (self.fresh.select("clean_code", "lat", "lon", F.col("source").alias("coord_source"))
-               .join(self.codes, "clean_code").withColumn("from_cache", F.lit(False)))
-        written, self.resolved_rows = materialise(cached.select(*cols).unionByName(new.select(*cols)),
-                                                 "resolved-codes")
+                  .select("clean_code", "rows", "lat", "lon", "coord_source", F.lit(True).alias("from_cache"),
+                          F.lit(None).cast("string").alias("street_address"), F.lit(None).cast(point).alias("street"),
+                          F.lit(None).cast(point).alias("city"), F.lit(None).cast("boolean").alias("has_prefix")))
+        fresh = geocode.resolve_pending(self.pending, self.directory, self.candidates,
+                                        self.inputs.prefixes, self.settings)
+        new = (fresh.join(self.pending, "clean_code")
+               .select("clean_code", "rows", "lat", "lon", F.col("source").alias("coord_source"),
+                       F.lit(False).alias("from_cache"), "street_address", "street", "city", "has_prefix"))
+        written, self.resolved_rows = materialise(cached.unionByName(new), "resolved-codes")
         return written
 
+    @cached_property
+    def fresh(self) -> DataFrame:
+        """Codes the cache lacked, resolved by tiers 2-5, with per-tier diagnostics."""
+        return (self.resolved.where(~F.col("from_cache"))
+                .select("clean_code", "lat", "lon", F.col("coord_source").alias("source"),
+                        "street_address", "street", "city", "has_prefix"))
+
     @cached_property
     def snapshot(self) -> DataFrame:
         """The next cache: previous entries plus every newly resolved code."""
