@@ -29,8 +29,11 @@ def zonal_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_zones_entry(spark: SparkSession, folder: str) -> DataFrame:
-    """The five neighbourhoods with the most jobs each year and their share of the year."""
-    z = Run(spark, folder).zonal.where(F.col("layer") == "neighbourhood")
+    """The five neighbourhoods with the most jobs each year and their share of the year.
+
+    Shares are per layer, so the run joins points to the neighbourhood layer alone.
+    """
+    z = Run(spark, folder, layers=("neighbourhood",)).zonal
     return zonal.top_zones(z, 5).select("year", "rank", "zone", "jobs", "share_pct")
 
 
@@ -106,7 +109,7 @@ def cross_layer_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_zone_job_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """KLL median and 90th percentile of jobs per row, per neighbourhood and year."""
-    a = Run(spark, folder).assigned.where((F.col("layer") == "neighbourhood") & F.col("zone_id").isNotNull())
+    a = Run(spark, folder, layers=("neighbourhood",)).assigned.where(F.col("zone_id").isNotNull())
     return sketches.approx_quantiles(a, ["zone", "year"], "jobs")
 
 
@@ -141,7 +144,7 @@ def job_hotspot_kmeans(spark: SparkSession, folder: str, k: int = 8) -> DataFram
 
 def high_density_zone_clusters(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
     """Connected clusters of adjacent neighbourhoods whose density is at least ``factor`` x the median."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, layers=("neighbourhood",))
     density = zonal.job_density(run.inputs.zones, run.zonal, run.centroids).where(F.col("layer") == "neighbourhood")
     median = (density.where(F.col("jobs") > 0).groupBy("year")
               .agg(F.median("density").alias("median")))
