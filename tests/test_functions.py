@@ -203,3 +203,22 @@ def test_tag_points_keeps_every_row(spark):
     got = sorted((r.k, r.zone) for r in spatial.tag_points(pts, spatial.zone_cells(z, 1.0), 1.0).collect())
     assert got == [(1, "LEFT"), (2, None), (3, None), (4, "RIGHT"), (5, "OVER"), (5, "RIGHT"), (6, None),
                    (7, None), (7, None)]
+
+
+def test_zonal_totals_by_point_equal_row_level_totals(spark):
+    from atlaspark.operators import zonal
+    # Made-up assigned rows: point (1, 1) lies in two features, (3, 3) in none.
+    assigned = spark.createDataFrame([
+        ("neighbourhood", 1, 10, "A", 2020, 1.0, 1.0, 5), ("neighbourhood", 2, 10, "A", 2020, 1.0, 1.0, 7),
+        ("district", 1, 20, "D", 2020, 1.0, 1.0, 5), ("district", 2, 20, "D", 2020, 1.0, 1.0, 7),
+        ("neighbourhood", 3, 11, "B", 2020, 2.0, 2.5, None), ("neighbourhood", 4, 11, "B", 2021, 2.0, 2.5, 3),
+        ("neighbourhood", 5, None, None, 2020, 3.0, 3.0, 9),
+    ], "layer string, row_no long, zone_id long, zone string, year int, lat double, lon double, jobs long")
+    rows = assigned.where("layer = 'neighbourhood'").select("row_no", "year", "lat", "lon", "jobs")
+    matches = assigned.where("zone_id IS NOT NULL").select("lat", "lon", "layer", "zone").distinct()
+    by_point = zonal.zonal_totals_by_point(zonal.point_year_totals(rows).join(matches, ["lat", "lon"]))
+    want = sorted(tuple(r) for r in zonal.zonal_totals(assigned).collect())
+    got = sorted(tuple(r) for r in by_point.collect())
+    assert len(got) == len(want) == 4
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4] and g[4:] == pytest.approx(w[4:])
