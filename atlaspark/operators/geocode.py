@@ -27,6 +27,8 @@ class GeocodeSettings:
     default_lat: float = -6.35
     default_lon: float = -43.55
     prefix_length: int = 4
+    # A geocoder answer of exactly 0 for latitude or longitude counts as a miss.
+    zero_is_miss: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.prefix_length <= 6:

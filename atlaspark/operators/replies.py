@@ -66,11 +66,11 @@ def candidate_list(body: Column) -> Column:
     return F.when(F.regexp_like(body, F.lit(r"^\s*\[")), F.from_json(body, CANDIDATES))
 
 
-def geocoder_first_candidate(geocoder_replies: DataFrame) -> DataFrame:
+def geocoder_first_candidate(geocoder_replies: DataFrame, zero_is_miss: bool = True) -> DataFrame:
     """One row per asked address: candidate count and the first candidate's usable point.
 
-    A zero or unparsable first candidate is never replaced by a later one.
-    Each body is parsed a single time, where it is read.
+    A zero (when ``zero_is_miss``) or unparsable first candidate is never
+    replaced by a later one.  Each body is parsed a single time, where it is read.
     """
     ok = F.col("status") == 200
     parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"))
@@ -78,15 +78,17 @@ def geocoder_first_candidate(geocoder_replies: DataFrame) -> DataFrame:
     first = F.get(F.col("_c"), 0)
     out = parsed.select("address", "status", n.cast("int").alias("n_candidates"),
                         _number(first["lat"]).alias("lat"), _number(first["lon"]).alias("lon"))
-    usable = F.coalesce(ok & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-                        & (F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False))
-    return one_per_key(out.withColumn("usable", usable))
+    found = ok & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    if zero_is_miss:
+        found = found & (F.col("lat") != 0) & (F.col("lon") != 0)
+    return one_per_key(out.withColumn("usable", F.coalesce(found, F.lit(False))))
 
 
-def geocoder_reply_reasons(geocoder_replies: DataFrame) -> DataFrame:
+def geocoder_reply_reasons(geocoder_replies: DataFrame, zero_is_miss: bool = True) -> DataFrame:
     """One row per asked address with the reason it gave no usable point (null when it did)."""
     parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"))
-    return one_per_key(parsed.select("address", geocoder_failure_reason(F.col("_c")).alias("reason")))
+    reason = geocoder_failure_reason(F.col("_c"), zero_is_miss)
+    return one_per_key(parsed.select("address", reason.alias("reason")))
 
 
 def directory_failure_reason() -> Column:
@@ -99,15 +101,16 @@ def directory_failure_reason() -> Column:
             .otherwise(F.lit("ok")))
 
 
-def geocoder_failure_reason(candidates: Column) -> Column:
+def geocoder_failure_reason(candidates: Column, zero_is_miss: bool = True) -> Column:
     """Why an address gave no usable point (null when it did), first cause first.
 
     ``candidates`` is the reply's parsed candidate list (see :func:`candidate_list`).
     """
     first = F.get(candidates, 0)
     lat, lon = _number(first["lat"]), _number(first["lon"])
+    zero = ((lat == 0) | (lon == 0)) if zero_is_miss else F.lit(False)
     return (F.when(F.col("status").isNull(), F.lit("no_reply"))
             .when(F.col("status") != 200, F.lit("status"))
             .when(candidates.isNull() | (F.size(candidates) == 0), F.lit("empty"))
-            .when((lat == 0) | (lon == 0), F.lit("zero"))
+            .when(zero, F.lit("zero"))
             .when(lat.isNull() | lon.isNull(), F.lit("unparsable")))

@@ -131,7 +131,8 @@ def geocoder_miss_addresses(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     addresses = geocode.lookup_addresses(run.codes.select("clean_code"), run.directory, run.settings)
     lookups = geocode.address_lookups(addresses)
-    return quality.geocoder_misses(lookups, replies.geocoder_reply_reasons(run.inputs.geocoder_replies))
+    return quality.geocoder_misses(
+        lookups, replies.geocoder_reply_reasons(run.inputs.geocoder_replies, run.settings.zero_is_miss))
 
 
 def code_prefix_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ class Run:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return replies.geocoder_first_candidate(self.inputs.geocoder_replies)
+        return replies.geocoder_first_candidate(self.inputs.geocoder_replies, self.settings.zero_is_miss)
 
     @cached_property
     def pending(self) -> DataFrame:

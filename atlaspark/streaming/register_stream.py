@@ -120,7 +120,7 @@ def start_incremental_geocoding(rows: DataFrame, base_cache: DataFrame, postal_r
     """
     entries = geocode.cache_entries(base_cache).select("postal_code", "lat", "lon", "source")
     directory = replies.directory_reply_fields(postal_replies)
-    candidates = replies.geocoder_first_candidate(geocoder_replies)
+    candidates = replies.geocoder_first_candidate(geocoder_replies, settings.zero_is_miss)
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

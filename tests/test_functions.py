@@ -125,6 +125,9 @@ def test_geocoder_first_candidate_never_uses_later_ones(spark):
     assert not got["f"].usable and got["f"].n_candidates == 0
     assert got["g"].usable and (got["g"].lat, got["g"].lon) == (-5.2, -42.7) and got["g"].n_candidates == 1
     assert not got["h"].usable and got["h"].n_candidates == 0
+    kept = {r.address: r for r in replies.geocoder_first_candidate(df, zero_is_miss=False).collect()}
+    assert kept["a"].usable and (kept["a"].lat, kept["a"].lon) == (0.0, -42.8)
+    assert not kept["d"].usable and kept["e"].usable
 
 
 def test_cascade_prefix_and_default(spark):
