@@ -90,14 +90,17 @@ def coordinate_mapping_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocoded rows with coordinates, all rows, and the percentage."""
     return quality.geocode_coverage(Run(spark, folder).geocoded)
 
 
 def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct codes per resolving tier, split by whether the cache answered."""
     return quality.tier_counts(Run(spark, folder).resolved)
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of a run's inputs: extract rows, distinct codes, cache entries and zones per layer."""
     run = Run(spark, folder)
     return quality.input_profile(run.extract, run.inputs.cache, run.inputs.zones)
 
@@ -122,6 +125,7 @@ def shared_address_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_reply_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes the extract asks for, counted by why their directory reply gives no street address."""
     run = Run(spark, folder)
     return quality.directory_failures(run.codes, run.directory_parsed)
 
@@ -136,11 +140,13 @@ def geocoder_miss_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def code_prefix_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per code prefix: codes and rows by resolving tier, to show where fallbacks concentrate."""
     run = Run(spark, folder)
     return quality.prefix_coverage(run.geocoded, run.inputs.prefixes, run.settings.prefix_length)
 
 
 def geocode_outliers(spark: SparkSession, folder: str, max_m: float = 5000.0) -> DataFrame:
+    """Codes whose point lies more than ``max_m`` metres from their prefix area's centre."""
     run = Run(spark, folder)
     per_code = run.extract.groupBy("clean_code").agg(F.count(F.lit(1)).alias("rows"),
                                                      F.sum("jobs").cast("long").alias("jobs"))

@@ -38,18 +38,22 @@ def top_zones_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_zones_ranked(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top ``k`` zones by jobs per layer and year, numbered from 1."""
     return zonal.top_zones(Run(spark, folder).zonal, k)
 
 
 def assignment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per layer: join rows that found a zone, all join rows, and the percentage."""
     return quality.assignment_coverage(Run(spark, folder).assigned)
 
 
 def year_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per layer and year: assigned jobs, zones with jobs and mean jobs per such zone."""
     return zonal.year_summary(Run(spark, folder).zonal)
 
 
 def jobs_rollup_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigned jobs per layer and year, plus each layer's total over all years."""
     return zonal.jobs_rollup(Run(spark, folder).zonal)
 
 
@@ -64,46 +68,56 @@ def distinct_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_fill_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every zone feature per year with that year's jobs (0 if none), for choropleth fills."""
     run = Run(spark, folder)
     return zonal.fill_listing(run.inputs.zones, run.zonal, run.years)
 
 
 def zones_without_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone features with no assigned jobs in a year present for their layer."""
     run = Run(spark, folder)
     return zonal.zones_without_jobs(run.inputs.zones, run.zonal, run.years)
 
 
 def zone_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's change in jobs and share between consecutive years present."""
     return zonal.year_over_year(Run(spark, folder).zonal)
 
 
 def zone_rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each zone's rank by jobs moved from one year present to the next."""
     return zonal.rank_movement(Run(spark, folder).zonal)
 
 
 def top5_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per layer and year: share of the top five zones and a concentration index."""
     return zonal.concentration(Run(spark, folder).zonal, 5)
 
 
 def zone_job_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs per square kilometre of every zone feature and year."""
     run = Run(spark, folder)
     return zonal.job_density(run.inputs.zones, run.zonal, run.centroids)
 
 
 def unassigned_geocoded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocoded rows in no zone of a layer, with the tier that placed them."""
     return quality.unassigned_rows(Run(spark, folder).assigned)
 
 
 def overlapping_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows counted in more than one feature of one layer, where polygons overlap."""
     return quality.overlapping_pairs(Run(spark, folder).assigned)
 
 
 def fallback_exposure_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and year: jobs by tier and the share resting on prefix or default points."""
     run = Run(spark, folder)
     return quality.fallback_exposure(run.assigned, run.zonal)
 
 
 def cross_layer_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs per year by neighbourhood and district together."""
     return quality.cross_layer(Run(spark, folder).assigned)
 
 
