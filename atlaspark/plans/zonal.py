@@ -244,6 +244,21 @@ names AS (
   FROM zones
 )"""
 
+# Signed shoelace sums per ring (relative to a per-feature origin), folded into
+# each feature's area and area moments: shells add, holes subtract.
+FEATURE_AREA_CTES = """origin AS (SELECT zone_id, min(x1) AS ox, min(y1) AS oy FROM segs GROUP BY zone_id),
+ring_sums AS (
+  SELECT s.zone_id, s.part_no, s.ring_no,
+         sum((s.x1 - o.ox) * (s.y2 - o.oy) - (s.x2 - o.ox) * (s.y1 - o.oy)) / 2 AS a,
+         sum(((s.x1 - o.ox) + (s.x2 - o.ox)) * ((s.x1 - o.ox) * (s.y2 - o.oy) - (s.x2 - o.ox) * (s.y1 - o.oy))) / 6 AS mx,
+         sum(((s.y1 - o.oy) + (s.y2 - o.oy)) * ((s.x1 - o.ox) * (s.y2 - o.oy) - (s.x2 - o.ox) * (s.y1 - o.oy))) / 6 AS my
+  FROM segs s JOIN origin o USING (zone_id) GROUP BY s.zone_id, s.part_no, s.ring_no),
+feature AS (
+  SELECT zone_id, sum(CASE WHEN ring_no = 0 THEN 1 ELSE -1 END * abs(a)) AS area,
+         sum(CASE WHEN ring_no = 0 THEN 1 ELSE -1 END * sign(a) * mx) AS mx,
+         sum(CASE WHEN ring_no = 0 THEN 1 ELSE -1 END * sign(a) * my) AS my
+  FROM ring_sums GROUP BY zone_id)"""
+
 MATCH_SQL_CTES = """
 cand AS (
   SELECT p.lat, p.lon, p.x, p.y, b.zone_id, b.layer FROM projected p
@@ -398,3 +413,14 @@ SELECT year, cx, cy, rows, jobs,
 FROM (SELECT g.year, CAST(floor(p.x / 500) AS BIGINT) AS cx, CAST(floor(p.y / 500) AS BIGINT) AS cy,
              count(*) AS rows, CAST(sum(g.jobs) AS BIGINT) AS jobs
       FROM geocoded g JOIN projected p ON p.lat = g.lat AND p.lon = g.lon GROUP BY ALL)""")
+
+ZONE_JOB_DENSITY_SQL = _zonal_sql_with(FEATURE_AREA_CTES + """,
+areas AS (SELECT z.zone_id, coalesce(f.area, 0) AS area_m2 FROM zones z LEFT JOIN feature f USING (zone_id)),
+merged_area AS (SELECT n.layer, n.zone, sum(a.area_m2) / 1e6 AS area_km2
+                FROM names n JOIN areas a USING (zone_id) GROUP BY n.layer, n.zone),
+layer_years AS (SELECT DISTINCT layer, year FROM zonal)""", """
+SELECT n.zone_id, n.layer, ly.year, n.zone, CAST(coalesce(z.jobs, 0) AS BIGINT) AS jobs, m.area_km2,
+       CASE WHEN m.area_km2 <> 0 THEN coalesce(z.jobs, 0) / m.area_km2 END AS density
+FROM names n JOIN layer_years ly ON ly.layer = n.layer
+LEFT JOIN zonal z ON z.layer = n.layer AND z.zone = n.zone AND z.year = ly.year
+LEFT JOIN merged_area m ON m.layer = n.layer AND m.zone = n.zone""")
