@@ -8,6 +8,7 @@ consumer read the written result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -23,24 +24,39 @@ from atlaspark.sources.tables import Inputs, read_register
 # Row numbers combine the file's ordinal with the row's position in it.
 _ROW_BITS = 40
 
+# A file URI with an empty authority ("file:///data/x") is also written with
+# one slash ("file:/data/x"), the form in which Hadoop paths print.
+_EMPTY_AUTHORITY = re.compile(r"^([A-Za-z][A-Za-z0-9+.-]*):///")
+
+
+def file_spellings(files: Sequence[str]) -> list[tuple[int, str]]:
+    """(file ordinal, spelling) for each input file in sorted order, both spellings where two exist."""
+    rows = []
+    for no, uri in enumerate(sorted(files)):
+        rows.append((no, uri))
+        empty = _EMPTY_AUTHORITY.match(uri)
+        if empty:
+            rows.append((no, f"{empty.group(1)}:/{uri[empty.end():]}"))
+    return rows
+
 
 def numbered_register(spark: SparkSession, path: str) -> DataFrame:
     """The register with ``row_no``: unique, and fixed by the stored files alone.
 
     It is built from the Parquet file metadata (file ordinal, row index in the
     file), so it does not depend on how Spark splits or shuffles the input and
-    needs no window over the data.  The file list is known on the driver and
-    its size bounds the broadcast table.
+    needs no window over the data.  Rows join the small, broadcast file list on
+    their file path as stored, with no per-row rewriting; a file missing from
+    the list fails the job rather than losing its rows.
     """
     scan = read_register(spark, path)
-    files = sorted(scan.inputFiles())
-    norm = r"^([A-Za-z][A-Za-z0-9+.-]*):/+"
-    ordinals = spark.createDataFrame(list(enumerate(files)), "file_no long, file_path string") \
-        .select("file_no", F.regexp_replace("file_path", norm, "$1:/").alias("_file"))
-    with_pos = scan.select("*", F.regexp_replace(F.col("_metadata.file_path"), norm, "$1:/").alias("_file"),
+    ordinals = spark.createDataFrame(file_spellings(scan.inputFiles()), "file_no long, _file string")
+    with_pos = scan.select("*", F.col("_metadata.file_path").alias("_file"),
                            F.col("_metadata.row_index").alias("_pos"))
-    numbered = with_pos.join(F.broadcast(ordinals), "_file")
-    row_no = F.shiftleft(F.col("file_no"), _ROW_BITS) + F.col("_pos")
+    numbered = with_pos.join(F.broadcast(ordinals), "_file", "left")
+    file_no = F.coalesce(F.col("file_no"),
+                         F.raise_error(F.concat(F.lit("file missing from the input file list: "), F.col("_file"))))
+    row_no = F.shiftleft(file_no, _ROW_BITS) + F.col("_pos")
     return numbered.select(*scan.columns, row_no.alias("row_no"))
 
 

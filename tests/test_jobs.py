@@ -44,3 +44,25 @@ def test_zonal_job_writes_reports_and_tables(spark, sf001, tmp_path):
         assert text[0].startswith("RELATÓRIO DE EMPREGO FORMAL")
         assert text[1] == "=" * 50
     assert (Path(written["maps"]) / "dots").exists()
+
+
+def test_register_row_numbers_follow_files_and_positions(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from atlaspark.plans.run import numbered_register
+    # Made-up register rows, split over files whose names need URL encoding.
+    loaded = dt.datetime(2021, 3, 1)
+    names = {"b file%2.parquet": [(1, "2931705", "52300000", 5, 2020, "1", 1, loaded),
+                                  (2, "2931705", "52300000", 5, 2020, "1", 1, loaded)],
+             "a.parquet": [(3, "2931705", None, None, 2020, None, 0, loaded)]}
+    schema = pa.schema([("establishment_id", pa.int64()), ("municipality_id", pa.string()),
+                        ("postal_code", pa.string()), ("jobs", pa.int64()), ("year", pa.int32()),
+                        ("activity_code", pa.string()), ("size_band", pa.int32()), ("loaded_at", pa.timestamp("us"))])
+    for name, rows in names.items():
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+        pq.write_table(table, tmp_path / name)
+    got = {r.establishment_id: r.row_no for r in numbered_register(spark, str(tmp_path)).collect()}
+    assert got == {3: 0, 1: 1 << 40, 2: (1 << 40) + 1}
