@@ -20,7 +20,7 @@ def materialise(df: DataFrame, name: str = "lookup") -> tuple[DataFrame, int]:
 def sized_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Hint a broadcast of a lookup side only if its row count is within ``max_rows``.
 
-    Without a known ``rows`` the side is first checkpointed and counted.
+    Without a known ``rows`` the side is first written to the checkpoint folder and counted.
     Beyond the bound the join stays a shuffle join, where adaptive execution
     splits skewed partitions of the probe side.
     """

@@ -160,7 +160,7 @@ class Run:
 
     @cached_property
     def matches(self) -> DataFrame:
-        """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (checkpointed)."""
+        """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (written once)."""
         points = spatial.distinct_points(self.resolved)
         cells = spatial.zone_cells(self.zones, self.cell_m)
         written, self.matches_rows = materialise(spatial.point_matches(points, cells, self.cell_m),
