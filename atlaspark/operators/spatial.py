@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from atlaspark.functions.geo import UTM_23S, TransverseMercator, project
 from atlaspark.functions.text import normalise_zone_name
 from atlaspark.operators.geometry import outline_segments
-from atlaspark.operators.joins import sized_lookup
+from atlaspark.operators.joins import Size, sized_lookup
 
 DEFAULT_CELL_M = 500.0
 LAYERS = ("neighbourhood", "district")
@@ -99,14 +99,14 @@ def tag_points(points: DataFrame, cells: DataFrame, cell_m: float = DEFAULT_CELL
 
 
 def assign_rows(rows: DataFrame, matches: DataFrame, layers: Sequence[str] = LAYERS,
-                keys: Sequence[str] = ("lat", "lon"), rows_in_matches: int | None = None) -> DataFrame:
+                keys: Sequence[str] = ("lat", "lon"), matches_size: Size | None = None) -> DataFrame:
     """Per layer, each row paired with every feature it lies in, or once with a null zone.
 
     Rows are repeated once per layer by a generator (no join), then left-joined
     to the point matches, which are few: one per distinct point and feature.
     """
     per_layer = rows.withColumn("layer", F.explode(F.array(*[F.lit(l) for l in layers])))
-    m = sized_lookup(matches, rows=rows_in_matches)
+    m = sized_lookup(matches, size=matches_size)
     return per_layer.join(m, [*keys, "layer"], "left")
 
 

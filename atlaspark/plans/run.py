@@ -130,7 +130,7 @@ class Run:
         new = (fresh.join(self.pending, "clean_code")
                .select("clean_code", "rows", "lat", "lon", F.col("source").alias("coord_source"),
                        F.lit(False).alias("from_cache"), "street_address", "street", "city", "has_prefix"))
-        written, self.resolved_rows = materialise(cached.unionByName(new), "resolved-codes")
+        written, self.resolved_size = materialise(cached.unionByName(new), "resolved-codes")
         return written
 
     @cached_property
@@ -149,7 +149,7 @@ class Run:
     def geocoded(self) -> DataFrame:
         """Extract rows with lat, lon, coord_source (and row_no, clean_code)."""
         resolved = self.resolved
-        return geocode.attach_coordinates(self.extract, sized_lookup(resolved, rows=self.resolved_rows))
+        return geocode.attach_coordinates(self.extract, sized_lookup(resolved, size=self.resolved_size))
 
     # -- zones ------------------------------------------------------------
     @cached_property
@@ -163,7 +163,7 @@ class Run:
         """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (written once)."""
         points = spatial.distinct_points(self.resolved)
         cells = spatial.zone_cells(self.zones, self.cell_m)
-        written, self.matches_rows = materialise(spatial.point_matches(points, cells, self.cell_m),
+        written, self.matches_size = materialise(spatial.point_matches(points, cells, self.cell_m),
                                                 "point-matches")
         return written
 
@@ -172,14 +172,14 @@ class Run:
         """Point-zone matches of every geocoded row, per layer (a row per feature, or one null)."""
         rows = self.geocoded.select("row_no", "clean_code", "lat", "lon", "jobs", "year", "coord_source")
         matches = self.matches
-        return spatial.assign_rows(rows, matches, self.layers, rows_in_matches=self.matches_rows)
+        return spatial.assign_rows(rows, matches, self.layers, matches_size=self.matches_size)
 
     @cached_property
     def zonal(self) -> DataFrame:
         """Zone-year totals, built from per-point totals so the join never sees register rows."""
         per_point = zonal.point_year_totals(self.geocoded)
         matches = self.matches
-        joined = per_point.join(sized_lookup(matches, rows=self.matches_rows), ["lat", "lon"])
+        joined = per_point.join(sized_lookup(matches, size=self.matches_size), ["lat", "lon"])
         return cut_lineage(zonal.zonal_totals_by_point(joined), "zone-year")
 
     @cached_property

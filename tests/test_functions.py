@@ -225,3 +225,14 @@ def test_zonal_totals_by_point_equal_row_level_totals(spark):
     assert len(got) == len(want) == 4
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[4:] == pytest.approx(w[4:])
+
+
+def test_measure_counts_rows_and_bytes(spark):
+    from atlaspark.operators.joins import measure
+    df = spark.createDataFrame(
+        [("ab", 1, [{"x": 1.0, "y": 2.0}]), ("çé", None, []), (None, 3, None)],
+        "s string, n int, edges array<struct<x double, y double>>")
+    size = measure(df)
+    # strings 2 + 4 bytes (UTF-8), ints 3 x 4, one edge of two doubles
+    assert size.rows == 3 and size.bytes == 6 + 12 + 16
+    assert measure(df.limit(0)) == (0, 0)
