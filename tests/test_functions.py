@@ -236,3 +236,16 @@ def test_measure_counts_rows_and_bytes(spark):
     # strings 2 + 4 bytes (UTF-8), ints 3 x 4, one edge of two doubles
     assert size.rows == 3 and size.bytes == 6 + 12 + 16
     assert measure(df.limit(0)) == (0, 0)
+
+
+def test_sized_lookup_broadcasts_only_within_both_bounds(spark, capsys):
+    from atlaspark.operators.joins import Size, sized_lookup
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        probe = spark.range(100).withColumnRenamed("id", "k")
+        lookup = spark.range(10).withColumnRenamed("id", "k")
+        for size, broadcast in [(Size(10, 80), True), (Size(10, 10 ** 12), False), (Size(10 ** 9, 80), False)]:
+            probe.join(sized_lookup(lookup, size=size), "k").explain()
+            assert ("BroadcastHashJoin" in capsys.readouterr().out) is broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
