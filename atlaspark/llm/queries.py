@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from atlaspark.llm import exact_dedup, minhash_dedup
+from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing
 from atlaspark.llm.rows import number_rows
 
 
@@ -23,3 +29,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group that links of at least 85 per cent shingle similarity reach."""
     rows = number_rows(read(spark, folder, "documents").select("doc_id", "text"))
     return minhash_dedup.near_duplicates(rows).drop("row_tag")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens packed into as few sequences of 2048 as the plan finds."""
+    return packing.pack(read(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+@F.pandas_udf("string")
+def decimal_sha256(ids: pd.Series) -> pd.Series:
+    """Digest of token ids written as decimal numbers with commas between them."""
+    return pd.Series([hashlib.sha256(",".join(map(str, np.frombuffer(x, np.uint32).tolist())).encode()).hexdigest()
+                      for x in ids])
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the text decoded from them."""
+    vocabulary = os.environ["TOKENIZER_DIR"]
+    encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    digested = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                              decimal_sha256("ids").alias("ids_sha256"), "ids")
+    return bpe.decode(digested, vocabulary).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
