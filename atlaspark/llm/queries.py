@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing
+from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing, url_filter
 from atlaspark.llm.rows import number_rows
 
 
@@ -51,3 +51,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                               decimal_sha256("ids").alias("ids_sha256"), "ids")
     return bpe.decode(digested, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+URL_RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"),
+             url_filter.Rule("block", "example.org/en/1"), url_filter.Rule("allow", "com/fr/"),
+             url_filter.Rule("block", "com/de/")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' URLs are allowed, by rule or by the language models that the rules' verdicts train."""
+    return url_filter.judge(read(spark, folder, "pages"), URL_RULES)
