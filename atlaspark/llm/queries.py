@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing, url_filter
+from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing, toxicity, url_filter
 from atlaspark.llm.rows import number_rows
 
 
@@ -61,3 +61,14 @@ URL_RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' URLs are allowed, by rule or by the language models that the rules' verdicts train."""
     return url_filter.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels; the rest is held out."""
+    labels = read(spark, folder, "labels").where(~HELD_OUT)
+    scored = toxicity.score_documents(read(spark, folder, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
