@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.llm import bpe, exact_dedup, minhash_dedup, packing, toxicity, url_filter
+from atlaspark.llm import bpe, exact_dedup, html_text, minhash_dedup, packing, toxicity, url_filter
 from atlaspark.llm.rows import number_rows
 
 
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_documents(read(spark, folder, "documents"), labels)
     return scored.select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, with its length in code points."""
+    return html_text.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
