@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.llm import bpe, exact_dedup, html_text, minhash_dedup, packing, toxicity, url_filter
+from atlaspark.llm import bpe, exact_dedup, html_text, minhash_dedup, packing, substring_dedup, toxicity, url_filter
 from atlaspark.llm.rows import number_rows
 
 
@@ -77,3 +77,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, with its length in code points."""
     return html_text.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that an earlier document has too, exactly or nearly."""
+    rows = number_rows(read(spark, folder, "documents").select("doc_id", "text"))
+    return substring_dedup.repeated_passages(rows).drop("row_tag")

@@ -100,9 +100,9 @@ def _vectors(vocabulary: np.ndarray):
                 width = max(1, len(vocabulary))
                 ends = pa.array(np.searchsorted(keys, np.arange(len(part) + 1) * width), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(begin, len(part)),
+                    [*(batch.column(c).slice(begin, len(part)) for c in ("doc_id", "row_tag")),
                      pa.ListArray.from_arrays(ends, pa.array(keys % width, pa.int32())),
-                     pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))], ["doc_id", "terms", "counts"])
+                     pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))], ["doc_id", "row_tag", "terms", "counts"])
     return run
 
 
@@ -198,9 +198,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     (null and empty ones too) get the rate of toxic examples without one; with no
     usable labels every score is the even prior.  An empty table gives no rows.
 
-    Returns doc_id, score and evidence (ids of up to three nearest examples).
+    Returns doc_id, row_tag (null unless given), score and evidence (ids of up to three nearest examples).
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    tag = F.col("row_tag") if "row_tag" in docs.columns else F.lit(None).cast("long").alias("row_tag")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tag, "text")
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max(F.col("toxic").cast("long")).alias("toxic"))
     known = cut_lineage(known, "labels")
@@ -210,7 +211,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         docs.where(picked).join(sized_lookup(known), "doc_id").select("doc_id", "toxic", "text")
         .mapInArrow(_examples, "doc_id long, toxic long, alike long, terms array<long>").dropDuplicates(["alike"]), "examples")
     vocabulary = _vocabulary(examples)
-    vectors = cut_lineage(docs.mapInArrow(_vectors(vocabulary), "doc_id long, terms array<int>, counts array<int>"), "vectors")
+    vectors = cut_lineage(docs.mapInArrow(_vectors(vocabulary), "doc_id long, row_tag long, terms array<int>, counts array<int>"), "vectors")
     seen = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()
     frequencies = np.zeros(len(vocabulary))
     for row in seen:  # one row for each term of the vocabulary
@@ -230,6 +231,6 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     met[key] = scorer.score(terms, counts)
                 scores.append(met[key][0])
                 evidence.append(met[key][1])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()),
-                                              pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
-    return vectors.mapInArrow(run, "doc_id long, score double, evidence array<long>")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_tag"), pa.array(scores, pa.float64()),
+                                              pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "row_tag", "score", "evidence"])
+    return vectors.mapInArrow(run, "doc_id long, row_tag long, score double, evidence array<long>")
