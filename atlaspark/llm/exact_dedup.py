@@ -96,9 +96,9 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     if not collided.isEmpty():
         marked = (marked.join(collided.withColumn("differs", F.lit(True)), "mark", "left")
                   .withColumn("mark", F.when("differs", F.concat("mark", "text_sha256")).otherwise(F.col("mark"))))
-    groups = (marked.groupBy("mark")
-              .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", "row_tag")).alias("stays"))
-              .where("size > 1"))
+    groups = cut_lineage(  # written, so that the join below can split the rows of a text with very many copies
+        marked.groupBy("mark")
+        .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("doc_id", "row_tag")).alias("stays")).where("size > 1"), "groups")
     return marked.join(groups, "mark", "left").select(
         "doc_id", "row_tag",
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("keep_id"),
