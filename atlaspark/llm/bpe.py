@@ -23,19 +23,17 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from atlaspark.llm.words import mix, plain_text, slices, text_bytes
+from atlaspark.llm.words import plain_text, slices, text_bytes
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How texts are split before merging; tokens never cross these parts.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_WINDOW = 32
+_WINDOW = 8
 _CUT_BITS = 11  # a cut every 2^11 bytes on average
 _CACHED_BYTES = 32 << 20
-_CODES = mix(np.arange(256, dtype=np.uint64))
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_ranks(folder: str) -> bytes:
@@ -50,21 +48,12 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the rolling hash's base and of its inverse."""
-    up, down = (np.multiply.accumulate(np.full(size, np.uint64(b))) for b in (_BASE, _INVERSE))
-    return up, down
-
-
 def cut_points(body: np.ndarray) -> np.ndarray:
-    """Where the hash of the last bytes asks for a cut, moved on to the next whole character."""
+    """Where the hash of the last eight bytes asks for a cut, moved on to the next whole character."""
     if len(body) <= _WINDOW:
         return np.zeros(0, np.int64)
-    up, down = _powers(1 << int(len(body) - 1).bit_length())
-    sums = np.add.accumulate(_CODES[body] * down[: len(body)])
-    rolling = (sums[_WINDOW:] - sums[:-_WINDOW]) * up[_WINDOW : len(body)]
-    cuts = np.flatnonzero(rolling >> np.uint64(64 - _CUT_BITS) == 0) + _WINDOW + 1
+    last = np.ndarray(len(body) - _WINDOW + 1, "<u8", np.ascontiguousarray(body).data, strides=(1,))
+    cuts = np.flatnonzero(last * _BASE < np.uint64(1 << 64 - _CUT_BITS)) + _WINDOW
     for _ in range(3):
         inside = cuts < len(body)
         cuts[inside] += (body[cuts[inside]] & 0xC0) == 0x80
