@@ -153,6 +153,13 @@ def cache_snapshot(entries: DataFrame, fresh: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
+def known_points(entries: DataFrame) -> DataFrame:
+    """Cache entries as clean_code, lat, lon, coord_source; an entry without a latitude is a miss and has none of them."""
+    found = F.col("lat").isNotNull()
+    return entries.select(F.col("postal_code").alias("clean_code"), "lat", F.when(found, F.col("lon")).alias("lon"),
+                          F.when(found, F.col("source")).alias("coord_source"))
+
+
 def attach_coordinates(extract: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join coordinates by clean code; the row count never changes.
 

@@ -86,9 +86,7 @@ def late_loaded_rows(register: DataFrame, grace_years: int = 2) -> DataFrame:
     return (register.withColumn("_close", close)
             .where(F.col("loaded_at") >= F.col("_close"))
             .select("establishment_id", "municipality_id", "year", "jobs", "loaded_at",
-                    F.floor((F.unix_micros(F.col("loaded_at").cast("timestamp"))
-                             - F.unix_micros(F.col("_close").cast("timestamp")))
-                            / F.lit(86400 * 1_000_000)).cast("int").alias("delay_days")))
+                    F.timestamp_diff("DAY", F.col("_close"), F.col("loaded_at")).cast("int").alias("delay_days")))
 
 
 def quarantine_reason(postal_code: Column, clean: Column) -> Column:

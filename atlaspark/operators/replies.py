@@ -32,7 +32,10 @@ def street_address(*parts: Column) -> Column:
 
 def parse_directory_replies(postal_replies: DataFrame) -> DataFrame:
     """Directory replies parsed, one per code, with an ``is_object`` flag for diagnostics."""
-    body = F.from_json(F.col("body"), "map<string,string>")
+    # Inside brackets, a body with anything after its object is no longer valid JSON.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    body = F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
     parsed = postal_replies.select("postal_code", "status", body.alias("_m"))
     fields = {name: F.col("_m").getItem(key) for name, key in DIRECTORY_FIELDS}
     has_error = F.coalesce(F.map_contains_key(F.col("_m"), ERROR_KEY), F.lit(False))
@@ -52,8 +55,9 @@ def directory_reply_fields(postal_replies: DataFrame) -> DataFrame:
 
 
 def _number(text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """A plain finite decimal number; null for anything else, such as ``5d`` or ``Infinity``."""
+    plain = F.regexp_like(text, F.lit(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"))
+    return F.when(plain, text.try_cast("double"))
 
 
 # Only the first candidate's coordinates are read from a geocoder reply; the
@@ -73,8 +77,9 @@ def geocoder_first_candidate(geocoder_replies: DataFrame, zero_is_miss: bool = T
     replaced by a later one.  Each body is parsed a single time, where it is read.
     """
     ok = F.col("status") == 200
-    parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"))
-    n = F.when(ok & F.col("_c").isNotNull(), F.size(F.col("_c"))).otherwise(F.lit(0))
+    parsed = geocoder_replies.select("address", "status", candidate_list(F.col("body")).alias("_c"),
+                                     F.json_array_length("body").alias("_n"))
+    n = F.when(ok, F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
     first = F.get(F.col("_c"), 0)
     out = parsed.select("address", "status", n.cast("int").alias("n_candidates"),
                         _number(first["lat"]).alias("lat"), _number(first["lon"]).alias("lon"))

@@ -72,8 +72,7 @@ def geocode_establishments(spark: SparkSession, folder: str) -> DataFrame:
 def attach_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Extract rows joined to the next cache snapshot by clean code; row count unchanged."""
     run = Run(spark, folder)
-    snapshot = run.snapshot.select(F.col("postal_code").alias("clean_code"), "lat", "lon",
-                                   F.col("source").alias("coord_source"))
+    snapshot = geocode.known_points(run.snapshot)
     needed = snapshot.join(run.codes.select("clean_code"), "clean_code", "left_semi")
     from atlaspark.operators.joins import sized_lookup
     return geocode.attach_coordinates(run.extract, sized_lookup(needed)).select(*GEOCODED_COLUMNS)
@@ -271,7 +270,8 @@ fresh AS (
   UNION ALL SELECT clean_code, lat, lon, source FROM fallback_tier
 ),
 resolved AS (
-  SELECT c.clean_code, c.rows, e.lat, e.lon, e.source AS coord_source, true AS from_cache
+  SELECT c.clean_code, c.rows, e.lat, CASE WHEN e.lat IS NOT NULL THEN e.lon END AS lon,
+         CASE WHEN e.lat IS NOT NULL THEN e.source END AS coord_source, true AS from_cache
   FROM codes c JOIN cache_entries e ON e.postal_code = c.clean_code
   UNION ALL
   SELECT f.clean_code, c.rows, f.lat, f.lon, f.source, false FROM fresh f JOIN codes c USING (clean_code)

@@ -66,7 +66,7 @@ class Run:
     def __init__(self, spark: SparkSession, folder: str, municipality: str = TARGET_MUNICIPALITY,
                  years: Sequence[int] | None = None, layers: Sequence[str] = spatial.LAYERS,
                  settings: geocode.GeocodeSettings = geocode.GeocodeSettings(),
-                 cell_m: float = spatial.DEFAULT_CELL_M):
+                 cell_m: float = spatial.DEFAULT_CELL_M, numbered: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.inputs = Inputs.from_folder(spark, self.folder)
@@ -75,17 +75,21 @@ class Run:
         self.layers = tuple(layers)
         self.settings = settings
         self.cell_m = cell_m
+        self.numbered = numbered
 
     # -- register ---------------------------------------------------------
     @cached_property
     def register(self) -> DataFrame:
+        """Register rows; with row_no only in a ``numbered`` run, since it takes a join with the list of files."""
+        if not self.numbered:
+            return self.inputs.register
         return numbered_register(self.spark, f"{self.folder}/establishment_years.parquet")
 
     @cached_property
     def extract(self) -> DataFrame:
-        """Extract rows with row_no and clean_code."""
+        """Extract rows with clean_code, and row_no in a numbered run."""
         kept = self.register.where(usable_for_mapping(self.municipality, self.year_filter))
-        return with_clean_code(kept.select("row_no", "municipality_id", "postal_code", "jobs", "year"))
+        return with_clean_code(kept.select(*["row_no"] * self.numbered, "municipality_id", "postal_code", "jobs", "year"))
 
     # -- lookups ----------------------------------------------------------
     @cached_property
@@ -120,8 +124,7 @@ class Run:
         (street_address, street, city, has_prefix); they are null for cache hits.
         """
         point = "struct<lat:double,lon:double>"
-        cached = (self.codes.join(self.entries.select(F.col("postal_code").alias("clean_code"), "lat", "lon",
-                                                      F.col("source").alias("coord_source")), "clean_code")
+        cached = (self.codes.join(geocode.known_points(self.entries), "clean_code")
                   .select("clean_code", "rows", "lat", "lon", "coord_source", F.lit(True).alias("from_cache"),
                           F.lit(None).cast("string").alias("street_address"), F.lit(None).cast(point).alias("street"),
                           F.lit(None).cast(point).alias("city"), F.lit(None).cast("boolean").alias("has_prefix")))
@@ -170,7 +173,7 @@ class Run:
     @cached_property
     def assigned(self) -> DataFrame:
         """Point-zone matches of every geocoded row, per layer (a row per feature, or one null)."""
-        rows = self.geocoded.select("row_no", "clean_code", "lat", "lon", "jobs", "year", "coord_source")
+        rows = self.geocoded.select(*["row_no"] * self.numbered, "clean_code", "lat", "lon", "jobs", "year", "coord_source")
         matches = self.matches
         return spatial.assign_rows(rows, matches, self.layers, matches_size=self.matches_size)
 

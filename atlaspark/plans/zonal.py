@@ -20,7 +20,7 @@ def point_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_zone_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Per layer, every geocoded row paired with each feature it lies strictly within (or null)."""
-    return Run(spark, folder).assigned.select("layer", "row_no", "zone_id", "jobs", "year")
+    return Run(spark, folder, numbered=True).assigned.select("layer", "row_no", "zone_id", "jobs", "year")
 
 
 def zonal_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,8 @@ def distinct_years(spark: SparkSession, folder: str) -> DataFrame:
     years = run.extract.select("year").distinct()
     per_layer = years.withColumn("layer", F.explode(F.array(*[F.lit(l) for l in run.layers])))
     return (per_layer.join(F.broadcast(present), ["layer", "year"], "left")
-            .select("layer", "year", F.coalesce("in_aggregate", F.lit(False)).alias("in_aggregate")))
+            .select("layer", "year", F.coalesce("in_aggregate", F.lit(False)).alias("in_aggregate"))
+            .orderBy("year", "layer"))
 
 
 def zone_fill_listing(spark: SparkSession, folder: str) -> DataFrame:

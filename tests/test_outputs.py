@@ -69,7 +69,7 @@ def test_label_anchors_use_lowest_feature(spark, sf001, zonal_rows):
 
 
 def test_dot_counts_and_styles_brute_force(spark, sf001):
-    run = Run(spark, sf001)
+    run = Run(spark, sf001, numbered=True)
     rows = run.geocoded.select("row_no", "postal_code", "year", "jobs", "lat").toPandas()
     got = maps.dot_counts_and_style(spark, sf001).toPandas().set_index("row_no")
     rng = rows.groupby("year").jobs.agg(["min", "max"])
