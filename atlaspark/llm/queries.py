@@ -7,7 +7,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlaspark.llm import bpe, exact_dedup, html_text, minhash_dedup, packing, substring_dedup, toxicity, url_filter
@@ -36,7 +36,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(read(spark, folder, "documents"), os.environ["TOKENIZER_DIR"])
 
 
-@F.pandas_udf("string")
 def decimal_sha256(ids: pd.Series) -> pd.Series:
     """Digest of token ids written as decimal numbers with commas between them."""
     return pd.Series([hashlib.sha256(",".join(map(str, np.frombuffer(x, np.uint32).tolist())).encode()).hexdigest()
@@ -48,7 +47,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.environ["TOKENIZER_DIR"]
     encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     digested = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                              decimal_sha256("ids").alias("ids_sha256"), "ids")
+                              F.pandas_udf(decimal_sha256, "string")("ids").alias("ids_sha256"), "ids")
     return bpe.decode(digested, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -63,14 +62,16 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(read(spark, folder, "pages"), URL_RULES)
 
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+def held_out() -> Column:
+    """Whether a document's label is kept from training: every fifth by a checksum of its id; never for a null id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labels; the rest is held out."""
-    labels = read(spark, folder, "labels").where(~HELD_OUT)
+    labels = read(spark, folder, "labels").where(~held_out())
     scored = toxicity.score_documents(read(spark, folder, "documents"), labels)
-    return scored.select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
