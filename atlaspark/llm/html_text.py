@@ -2,11 +2,9 @@
 
 Markup that names its purpose decides first: the text of an article (or
 ``main``) is kept without the menus, adverts, forms, comments and the like inside
-it.  On pages that mark no article, the blocks of one host are joined to one
-stream of words.  Sorting its suffixes by ever longer prefixes finds the long
-runs of words that several pages share; words that such a run covers are
-boilerplate, and the others stay.  Large hosts are dealt into shards of about
-``SHARD_PAGES`` pages, each large enough to show what the host repeats.
+it.  On pages that mark no article, runs of words that another page of the same
+host has too are boilerplate, and the other words stay.  Runs are counted over
+the whole host, and pages of the same words count as one page.
 """
 
 from __future__ import annotations
@@ -16,19 +14,17 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlaspark.llm.url_filter import parse
-from atlaspark.llm.words import words
+from atlaspark.llm.words import mix, plain_text, runs, words
+from atlaspark.operators.joins import sized_lookup
 from atlaspark.session import cut_lineage
 
-SHARD_PAGES = 400
-# A run of this many words on several pages of a host is boilerplate.
+# A run of this many words on two different pages of a host is boilerplate.
 RUN_WORDS = 8
-LEAST_PAGES = 2
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
@@ -99,57 +95,46 @@ def blocks(page: str) -> tuple[list[str], bool]:
     return (inside, True) if inside else (outside, False)
 
 
+def page_runs(page: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Hash of all words of a page's blocks, hash of every run of words, and each word's place among the runs.
+
+    A mark after each block counts as a word of the runs.
+    """
+    got = words(plain_text(pa.array(page, pa.large_string())))
+    place = np.arange(len(got.hashes)) + np.repeat(np.arange(len(page)), np.diff(got.first))
+    stream = np.zeros(len(got.hashes) + len(page), np.uint64)
+    stream[place] = got.hashes
+    content = mix(got.hashes ^ mix(np.arange(1, len(got.hashes) + 1, dtype=np.uint64))).sum()
+    return int(content.view(np.int64)), runs(stream, RUN_WORDS).view(np.int64), place
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [blocks(page or "") for page in batch.column("html").to_pylist()]
+        certain = [y or not x for x, y in found]
+        told = [(None, None) if sure else page_runs(x)[:2] for (x, _), sure in zip(found, certain)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), batch.column("row_tag"),
-             pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array([y or not x for x, y in found], pa.bool_())],
-            ["page_id", "url", "row_tag", "blocks", "certain"])
+             pa.array([x for x, _ in found], pa.list_(pa.string())), pa.array(certain, pa.bool_()),
+             pa.array([x for x, _ in told], pa.int64()), pa.array([x for _, x in told], pa.list_(pa.int64()))],
+            ["page_id", "url", "row_tag", "blocks", "certain", "content", "runs"])
 
 
-def repeated_words(pages: list[list[str]], run: int = RUN_WORDS, least: int = LEAST_PAGES) -> list[list[np.ndarray]]:
-    """For every block of every page, which of its words lie in a run that ``least`` pages share.
-
-    The stream of all words, with a mark between blocks, is ranked by prefixes
-    of 1, 2, 4, ... words up to ``run``: equal ranks are equal runs.
-    """
-    parts = [(p, b) for p, page in enumerate(pages) for b in page]
-    got = words(pa.array([b for _, b in parts], pa.large_string()))
-    sizes = np.diff(got.first)
-    text = np.repeat(np.arange(len(parts)), sizes)
-    place = np.arange(len(got.hashes)) + text  # a mark after each block
-    stream = np.zeros(len(got.hashes) + len(parts), np.uint64)
-    stream[place] = got.hashes
-    owner = np.repeat(np.array([p for p, _ in parts], np.int64), sizes + 1)
-    _, rank = np.unique(stream, return_inverse=True)
-    length = 1
-    while length < run:
-        step = min(length, run - length)
-        tail = np.full(len(rank), -1, np.int64)
-        tail[: len(rank) - step] = rank[step:]
-        _, rank = np.unique(rank.astype(np.int64) * (len(rank) + 2) + tail, return_inverse=True)
-        length += step
-    rank[np.append(owner[run - 1 :] != owner[: len(owner) - run + 1], np.ones(min(run - 1, len(owner)), bool))] = -1
-    seen = np.unique(np.stack([rank, owner]), axis=1)
-    shared = np.bincount(seen[0][seen[0] >= 0], minlength=int(rank.max(initial=0)) + 1) >= least
-    begins = np.flatnonzero((rank >= 0) & shared[rank])
-    change = np.zeros(len(stream) + 1, np.int64)
-    np.add.at(change, begins, 1)
-    np.add.at(change, np.minimum(begins + run, len(stream)), -1)
-    covered = (np.cumsum(change)[:-1] > 0)[place]
-    each = iter(np.split(covered, got.first[1:-1]) if parts else [])
-    return [[next(each) for _ in page] for page in pages]
-
-
-def _without_repeats(group: pd.DataFrame) -> pd.DataFrame:
-    pages = [list(x) for x in group["blocks"]]
-    texts = []
-    for page, covers in zip(pages, repeated_words(pages)):
-        kept = [block if not cover.any() else " ".join(w for w, c in zip(block.split(), cover) if not c)
-                for block, cover in zip(page, covers)]
-        texts.append("\n".join(x for x in kept if x))
-    return group[["page_id", "url"]].assign(text=texts)
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of pages without the words of the runs that begin at the given places."""
+    for batch in batches:
+        texts = []
+        for page, begins in zip(batch.column("blocks").to_pylist(), batch.column("begins").to_pylist()):
+            if begins:
+                _, own, place = page_runs(page)
+                change = np.zeros(len(own) + RUN_WORDS, np.int64)
+                change[begins] += 1
+                change[np.array(begins) + RUN_WORDS] -= 1
+                kept = iter((np.cumsum(change)[place] == 0).tolist())
+                page = [" ".join([w for w in block.split() if next(kept)]) for block in page]
+            texts.append("\n".join(x for x in page if x))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                         ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -158,19 +143,24 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has page_id, url and html; other columns are ignored.  Character
     references are decoded, white space inside a block becomes one space, and
     blocks are joined by line ends.  Null, empty and text-free pages give an empty
-    text; pages with a null url count as one host.  Repeated rows stay, but
-    a page that repeats itself is not a second page.  An empty table gives no rows.
+    text; pages with a null url count as one host.  Repeated rows stay; neither
+    they nor a page that repeats itself count as a second page.  An empty table
+    gives no rows.
 
     Returns page_id, url, text.
     """
+    key = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string"
     parsed = cut_lineage(
         pages.select("page_id", "url", F.monotonically_increasing_id().alias("row_tag"), "html").mapInArrow(
-            _parsed, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, row_tag long, "
-            "blocks array<string>, certain boolean"), "blocks")
+            _parsed, f"{key}, row_tag long, blocks array<string>, certain boolean, content long, runs array<long>"), "blocks")
     marked = parsed.where("certain").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    open_ = parsed.where("NOT certain").withColumn("host", parse(F.col("url"))[0])
-    hosts = open_.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    shard = F.pmod(F.xxhash64("row_tag"), F.ceil(F.col("pages") / SHARD_PAGES))
-    told = (open_.join(hosts, "host").withColumn("shard", shard).select("host", "shard", "page_id", "url", "blocks")
-            .groupBy("host", "shard").applyInPandas(_without_repeats, marked.schema))
+    open_ = parsed.where("NOT certain")
+    found = open_.select("row_tag", "content", F.xxhash64(parse(F.col("url"))[0]).alias("host"),
+                         F.posexplode("runs").alias("place", "run"))
+    shared = (found.groupBy("host", "run").agg(F.min("content").alias("least"), F.max("content").alias("most"))
+              .where("least <> most").select("host", "run"))
+    begins = (found.join(sized_lookup(shared), ["host", "run"]).groupBy("row_tag")
+              .agg(F.collect_list("place").alias("begins")))
+    told = (open_.join(begins, "row_tag", "left").select("page_id", "url", "blocks", "begins")
+            .mapInArrow(_without_repeats, f"{key}, text string"))
     return marked.unionByName(told)

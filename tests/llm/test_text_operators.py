@@ -132,6 +132,15 @@ def test_page_text_without_its_surroundings(spark):
     assert got == {1: "T & U\nx y\nz", 2: "First page of its own", 3: "Second page, other words", 4: ""}
 
 
+def test_host_repeats_are_found_among_many_pages(spark):
+    own = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(1000)]
+    notice = [" ".join(f"n{i}x{j}" for j in range(10)) for i in range(20)]
+    pages = [(i, "http://big/", f"<div>{x}</div>" + (f"<p>{notice[i % 20]}</p>" if i < 40 else "")) for i, x in enumerate(own)]
+    pages += [(1000 + i, "http://big/", f"<div>{own[i].upper()}</div>") for i in range(900, 1000)]  # copies of whole pages
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(own)) | {1000 + i: own[i].upper() for i in range(900, 1000)}
+
+
 def test_toxicity_learns_telling_words(spark):
     rows = [(i, f"some plain words {i} about topic {i % 7}" + (" vilest rant" if i % 4 == 0 else "")) for i in range(160)]
     docs = spark.createDataFrame([*rows, (900, "a new vilest thing"), (901, "a new plain thing"), (902, None)], "doc_id long, text string")
