@@ -4,10 +4,11 @@ Every paragraph is hashed to a wide vector and a document's fingerprint is the
 sum of its paragraphs' vectors, each number modulo a power of two.  So the order
 of paragraphs does not matter, and a paragraph is added or removed by adding or
 subtracting its vector.  A vector has three parts: a count of phrases, three
-sums of hashes of the whole paragraph, which tell texts apart, and 64 small
-counters of hash bits of its phrases, packed four to a number, whose angle
-estimates how much two texts share.  A phrase ends after a word that ends in a
-letter of ``BREAKS``, so an edit changes only phrases that it touches.
+sums of hashes of the whole paragraph, which tell texts apart, and 64 counters
+of hash bits of its phrases, packed two to a number, whose angle estimates how
+much two texts share.  A counter holds up to 2^30 phrases.  A phrase ends after
+a word that ends in a letter of ``BREAKS``, so an edit changes only phrases that
+it touches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BREAKS = "[\n ](?<=[ers][\n ])"
-EXACT_SUMS, COUNTERS, PER_NUMBER, COUNTER_BITS = 3, 16, 4, 15
+EXACT_SUMS, COUNTERS, PER_NUMBER, COUNTER_BITS = 3, 32, 2, 30
 MODULUS = 1 << COUNTER_BITS * PER_NUMBER
 _ONES = sum(1 << COUNTER_BITS * i for i in range(PER_NUMBER))
 
@@ -35,8 +36,8 @@ def fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     paragraphs = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
     exact = [_total("paragraphs_", lambda h, i=i: F.xxhash64(h, F.lit(i)).bitwiseAND(F.lit(MODULUS - 1)))
              for i in range(EXACT_SUMS)]
-    bits = [_total("phrases_", lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_ONES))) for i in range(15)]
-    bits.append(_total("phrases_", lambda h: F.xxhash64(h).bitwiseAND(F.lit(_ONES))))
+    bits = [_total("phrases_", lambda h, i=i: F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_ONES))) for i in range(COUNTER_BITS)]
+    bits += [_total("phrases_", lambda h, i=i: F.shiftrightunsigned(F.xxhash64(h), i).bitwiseAND(F.lit(_ONES))) for i in (0, 15)]
     phrases = F.flatten(F.transform(paragraphs, lambda p: F.split(p, BREAKS)))
     return (df.withColumn("paragraphs_", F.transform(paragraphs, lambda p: F.xxhash64(p)))
             .withColumn("phrases_", F.transform(phrases, lambda p: F.xxhash64(p)))

@@ -112,6 +112,16 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert row.fx == row.fy == row["sum"] and row.less == row.fa and row.same == 1.0 and row.fn != row.fx
 
 
+def test_likeness_of_very_long_texts(spark):
+    one, other = (" ".join(f"{c}{i}e" for i in range(120_000)) for c in "ab")  # every word is a phrase
+    df = spark.createDataFrame([(one, other, one[: len(one) * 9 // 10])], "a string, b string, c string")
+    for c in df.columns:
+        df = fingerprints.fingerprint(df, c, f"f{c}")
+    row = df.select(fingerprints.likeness(F.col("fa"), F.col("fb")).alias("unlike"),
+                    fingerprints.likeness(F.col("fa"), F.col("fc")).alias("alike")).first()
+    assert row.unlike < 0.5 and 0.8 < row.alike < 1
+
+
 def test_urls_judged_by_longest_rule_or_models(spark):
     rules = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "bad.org/x")]
     urls = [f"http://good{i}.org/news/{i}" for i in range(30)] + [f"http://bad.org/xxx/casino{i}" for i in range(30)]
