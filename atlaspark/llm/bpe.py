@@ -66,7 +66,7 @@ class ChunkEncoder:
     def __init__(self, ranks: bytes) -> None:
         self.encoding = _encoding(ranks)
         self.sizes = np.array([len(self.encoding.decode_single_token_bytes(i)) for i in range(self.encoding.n_vocab)])
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[tuple[bytes, int, int], np.ndarray] = {}
         self.held = 0
 
     def plain(self, body: bytes) -> np.ndarray:
@@ -74,7 +74,8 @@ class ChunkEncoder:
 
     def _inner(self, chunk: bytes, begin: int, end: int) -> np.ndarray:
         """The chunk's tokens between two byte positions that no token crosses."""
-        found = self.known.get(chunk)
+        key = chunk, begin, end  # the same chunk is trimmed differently at the ends of a text
+        found = self.known.get(key)
         if found is None:
             ids = self.plain(chunk)
             ends = np.cumsum(self.sizes[ids])
@@ -83,7 +84,7 @@ class ChunkEncoder:
             if self.held > _CACHED_BYTES:
                 self.known.clear()
                 self.held = 3 * len(chunk)
-            self.known[chunk] = found
+            self.known[key] = found
         return found
 
     def encode(self, body: np.ndarray, cuts: np.ndarray) -> np.ndarray:

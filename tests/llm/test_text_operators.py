@@ -68,6 +68,16 @@ def test_chunked_encoding_equals_whole_encoding():
     assert got == [encoder.plain(t.encode()).tobytes() if t else b"" for t in texts]
 
 
+def test_text_ending_at_a_cut_and_its_continuation():
+    ranks = bpe.read_ranks(os.environ["TOKENIZER_DIR"])
+    whole = " ".join(f"word{i}" for i in range(3000))
+    cut = int(bpe.cut_points(np.frombuffer(whole.encode(), np.uint8))[2])
+    for texts in ([whole[:cut], whole], [whole, whole[:cut]], [whole[cut:], whole], [whole, whole[cut:]]):
+        encoder = bpe.ChunkEncoder(ranks)
+        got = [ids for _, part in bpe.encode_texts(pa.array(texts), encoder) for ids in part]
+        assert got == [encoder.plain(t.encode()).tobytes() for t in texts]
+
+
 def test_plan_uses_exact_complements_and_every_piece_once():
     counts = {2048: 3, 2000: 5, 48: 2, 30: 3, 18: 3, 1024: 3, 7: 11}
     patterns = packing.plan(counts)
