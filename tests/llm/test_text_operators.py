@@ -53,6 +53,29 @@ def test_passages_found_and_removed(spark, odd_documents):
     assert left[8] == "start of its own and an end" and 2 not in left and left[4] is None and left[5] == ""
 
 
+def test_changed_passages_are_found(spark):
+    rng = np.random.default_rng(7)
+    def fresh(n):
+        return [f"w{i}" for i in rng.integers(0, 10**9, n)]
+    rows = []
+    for i in range(200):
+        shared = fresh(60)
+        changed = list(shared)
+        for j in rng.choice(60, (6, 9, 12)[i % 3], replace=False):  # 90, 85 and 80 per cent agree
+            changed[j] = fresh(1)[0]
+        rows += [(i, " ".join(fresh(80) + shared + fresh(80))), (1000 + i, " ".join(fresh(30) + changed + fresh(90)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.source_id) for r in substring_dedup.repeated_passages(number_rows(docs)).collect()}
+    assert found == {(1000 + i, i) for i in range(200)}
+
+
+def test_distant_match_does_not_hide_a_passage():
+    a, b = np.arange(1, 201, dtype=np.uint32), np.arange(1001, 1201, dtype=np.uint32)
+    b[20:75], b[130:134] = a[20:75], a[130:134]
+    x = np.append(np.arange(20, 72), 130)
+    assert substring_dedup.passages(a, b, x, x) == [(20, 75, 55)]
+
+
 def test_chain_skips_a_match_out_of_order():
     best = substring_dedup.chain(np.array([0, 10, 20, 30]), np.array([0, 10, 500, 30]))[0]
     assert best.tolist() == [0, 1, 3]
