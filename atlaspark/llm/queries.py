@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atlaspark.llm import bpe, exact_dedup, html_text, minhash_dedup, packing, substring_dedup, toxicity, url_filter
+from atlaspark.llm import (bpe, byte_bpe, collocations, exact_dedup, html_text, minhash_dedup, packing, periodic_runs,
+                           substring_dedup, toxicity, url_filter)
 from atlaspark.llm.rows import number_rows
 
 
@@ -84,3 +85,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document has too, exactly or nearly."""
     rows = number_rows(read(spark, folder, "documents").select("doc_id", "text"))
     return substring_dedup.repeated_passages(rows).drop("row_tag")
+
+
+def id_list_sha256(ids: pd.Series) -> pd.Series:
+    """Digest of token ids written as decimal numbers with one space between them."""
+    def digest(value: bytes) -> str:
+        numbers, found = np.frombuffer(value, "<u4"), hashlib.sha256()
+        for at in range(0, len(numbers), 1 << 18):
+            found.update((" " if at else "").encode() + " ".join(map(str, numbers[at : at + (1 << 18)].tolist())).encode())
+        return found.hexdigest()
+    return ids.map(digest)
+
+
+def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of every document's byte-level ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), ranks, F.col("text"))
+    return byte_bpe.decode(encoded.drop("text"), ranks, F.col("ids")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.pandas_udf(id_list_sha256, "string")("ids").alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """For each document (doc_id, text) how many runs of repeated words it has, its strongest one, and digests of the
+    list of runs and of the text with one period left of each run."""
+    found = periodic_runs.run_lengths(docs.select("doc_id", "text")).withColumn("best", periodic_runs.strongest(F.col("runs")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most, against how often their parts occur."""
+    return collocations.collocations(read(spark, folder, "documents"))
