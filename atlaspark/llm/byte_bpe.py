@@ -100,6 +100,6 @@ def decode(encoded: DataFrame, path: str, ids: Column, content: str = "bytes") -
 
     def run(column: pa.Array) -> pa.Array:
         coder = encoding(ranks.value)
-        return pa.array((decode_ids(coder, i.as_py()) for i in column), pa.binary())
+        return pa.array((decode_ids(coder, i.as_buffer()) for i in column), pa.binary())
 
     return encoded.withColumn(content, F.arrow_udf(run, "binary")(F.coalesce(ids, F.lit(b""))))

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,14 +88,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.repeated_passages(rows).drop("row_tag")
 
 
-def id_list_sha256(ids: pd.Series) -> pd.Series:
+def id_list_sha256(ids: pa.Array) -> pa.Array:
     """Digest of token ids written as decimal numbers with one space between them."""
     def digest(value: bytes) -> str:
         numbers, found = np.frombuffer(value, "<u4"), hashlib.sha256()
         for at in range(0, len(numbers), 1 << 18):
             found.update((" " if at else "").encode() + " ".join(map(str, numbers[at : at + (1 << 18)].tolist())).encode())
         return found.hexdigest()
-    return ids.map(digest)
+    return pa.array((digest(value.as_buffer()) for value in ids), pa.string())
 
 
 def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,7 @@ def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = byte_bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), ranks, F.col("text"))
     return byte_bpe.decode(encoded.drop("text"), ranks, F.col("ids")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.pandas_udf(id_list_sha256, "string")("ids").alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+        F.arrow_udf(id_list_sha256, "string")("ids").alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def run_summaries(docs: DataFrame) -> DataFrame:
