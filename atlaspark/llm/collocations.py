@@ -9,7 +9,10 @@ occurrences its most frequent longer phrase covers.
 
 Prefixes grow by a word at a time.  Only those that are frequent enough are
 counted further, which loses nothing, as no phrase is more frequent than its
-parts.  Tasks know them by a bitmap of fixed size, whose errors cost only work.
+parts.  Before a longer phrase enters a stripe, a sieve counts short codes of all
+such phrases, which travel in about two bytes each; phrases whose code is rare
+are rare themselves.  Tasks know what passed by a bitmap of fixed size, whose
+errors cost only work.
 Words travel as 64-bit hashes that include the language and are spelled out for
 the phrases that remain.
 """
@@ -21,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlaspark.llm.words import mix, plain_text, slices, text_bytes, words
@@ -65,16 +68,16 @@ class Bitmap:
     """Which keys are in a set of any size; the more there are, the more others are let through."""
 
     def __init__(self, keys: DataFrame) -> None:
-        place = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
         found = keys.groupBy(F.shiftright(place, 6).alias("cell")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
         cells = np.zeros(1 << FILTER_BITS - 6, np.int64)
         cells[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
         self.shared = keys.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        cell = (keys & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)
-        return self.shared.value[cell.astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1) == 1
+        place = keys >> np.uint64(64 - FILTER_BITS)
+        return self.shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
 def to_stripes(keys: np.ndarray, parts: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -97,18 +100,73 @@ def to_stripes(keys: np.ndarray, parts: np.ndarray, phrases: np.ndarray, counts:
 STRIPE = "key long, part int, prefix array<long>, next array<long>, count array<long>"
 
 
-def count_stripes(size: int, known: Bitmap | None, common: np.ndarray) -> Callable:
-    """Stripes of all known prefixes of ``size`` words; what follows but cannot be frequent counts as next word 0."""
+def continued(texts: pa.Array, tongues: np.ndarray, size: int, known: Bitmap | None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each place of a known prefix of ``size`` words: its key, and columns of its language, words and next word.
+
+    The next word is 0 where the piece ends or the words after the first are no known prefix.
+    """
+    hashes, left, text, _, _ = piece_words(texts)
+    columns = [tongues[text], *(np.append(hashes[i:], np.zeros(min(i, len(hashes)), np.uint64)) for i in range(size + 1))]
+    keys = columns[0]
+    for column in columns[1:-1]:
+        keys = longer(keys, column)
+    if known is None:
+        return keys, columns
+    frequent = known.has(keys) & (left >= size)
+    columns[-1] = np.where(np.append(frequent[1:], False) & (left > size), columns[-1], np.uint64(0))
+    return keys[frequent], [c[frequent] for c in columns]
+
+
+def sieve(docs: DataFrame, size: int, known: Bitmap, every: int) -> DataFrame:
+    """``key`` of each phrase of ``size`` + 1 words that may be frequent, to the precision that a bitmap needs.
+
+    A code is the key's first bits: those that name one of ``2 ** bits`` ranges, in
+    proportion to ``every`` (all words), and 32 more.
+    """
+    bits = max(6, (every >> 22).bit_length())
+
+    def rows(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        ranges, first = np.unique(codes >> np.uint64(32), return_index=True)
+        low = np.split(codes.astype(np.uint32).view(np.uint8).reshape(-1, 4), first[1:])
+        return pa.RecordBatch.from_arrays([
+            pa.array(ranges.astype(np.int64)), pa.array([part.T.tobytes() for part in low], pa.binary()),  # sorted bytes shrink well
+            pa.array([part.tobytes() for part in np.split(np.minimum(counts, LEAST_COUNT).astype(np.uint8), first[1:])], pa.binary())],
+            ["range", "codes", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, entries = [np.zeros(0, np.uint64)], 0
+        for batch in batches:
+            tongues = batch.column("tongue").to_numpy().view(np.uint64)
+            for begin, part in slices(plain_text(batch.column("text"))):
+                keys, columns = continued(part, tongues[begin : begin + len(part)], size, known)
+                follows = columns[-1] != 0
+                held.append(longer(keys[follows], columns[-1][follows]) >> np.uint64(32 - bits))
+                entries += len(held[-1])
+                if entries > 4 * HELD_ENTRIES:
+                    yield rows(*np.unique(np.concatenate(held), return_counts=True))
+                    held, entries = [], 0
+        if entries:
+            yield rows(*np.unique(np.concatenate(held), return_counts=True))
+
+    def frequent(key: tuple, table: pa.Table) -> pa.Table:
+        codes = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                                for c in table.column("codes")])
+        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8) for c in table.column("counts")])
+        order = np.argsort(codes)
+        first = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0))
+        often = codes[order[first]][np.add.reduceat(counts[order], first, dtype=np.int64) >= LEAST_COUNT].astype(np.uint64)
+        return pa.table({"key": ((np.uint64(key[0].as_py()) << np.uint64(32) | often) << np.uint64(32 - bits)).view(np.int64)})
+
+    found = docs.mapInArrow(run, "range long, codes binary, counts binary")
+    return cut_lineage(found.groupBy("range").applyInArrow(frequent, "key long"), "sieve")
+
+
+def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray) -> Callable:
+    """Stripes of all known prefixes of ``size`` words; what follows but is not likely to be frequent counts as next word 0."""
     def found(texts: pa.Array, tongues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, left, text, _, _ = piece_words(texts)
-        columns = [tongues[text], *(np.append(hashes[i:], np.zeros(min(i, len(hashes)), np.uint64)) for i in range(size + 1))]
-        keys = columns[0]
-        for column in columns[1:-1]:
-            keys = longer(keys, column)
-        if known is not None:
-            frequent = known.has(keys) & (left >= size)
-            columns[-1] = np.where(np.append(frequent[1:], False) & (left > size), columns[-1], np.uint64(0))
-            keys, columns = keys[frequent], [c[frequent] for c in columns]
+        keys, columns = continued(texts, tongues, size, known)
+        if likely is not None:
+            columns[-1] = np.where(likely.has(longer(keys, columns[-1])), columns[-1], np.uint64(0))
         return keys, np.stack(columns, axis=1)
 
     def summed(keys: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,9 +239,9 @@ def merge_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield frequent(rest)
 
 
-def read_stripes(docs: DataFrame, size: int, known: Bitmap | None, common: np.ndarray) -> DataFrame:
+def read_stripes(docs: DataFrame, size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray) -> DataFrame:
     """Merged stripes of prefixes of ``size`` words, written: prefix, total, and next, key and count of frequent phrases."""
-    found = docs.mapInArrow(count_stripes(size, known, common), STRIPE)
+    found = docs.mapInArrow(count_stripes(size, known, likely, common), STRIPE)
     together = found.repartition("key", "part").sortWithinPartitions("key", "part")
     return cut_lineage(together.mapInArrow(
         merge_stripes, "prefix array<long>, total long, next array<long>, key array<long>, count array<long>"), "stripes")
@@ -213,6 +271,13 @@ def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _best(phrases: DataFrame, rank: Column, tongue: Column, *order: Column, most: int) -> DataFrame:
+    """The first ``most`` phrases of each language with their ``rank``; in parts first, so that no task ranks a whole language."""
+    for group in ([tongue, F.pmod(F.xxhash64("phrase"), F.lit(64))], [tongue]):
+        phrases = phrases.withColumn("rank", rank.over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= most)
+    return phrases
+
+
 def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     """The ``most`` best phrases of each language.
 
@@ -230,12 +295,14 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     """
     spoken = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     told = spoken.select("text", F.xxhash64("lang").alias("tongue"))
-    stripes = [read_stripes(told, 0, None, np.zeros(0, np.uint64))]
+    stripes = [read_stripes(told, 0, None, None, np.zeros(0, np.uint64))]
     every = stripes[0].agg(F.sum("total")).first()[0] or 0
     for size in range(1, LONGEST):
         found = stripes[-1].select(F.explode(F.arrays_zip("key", "count")).alias("x")).select("x.*")
         common = found.where(F.col("count") >= max(1, every // COMMON_SHARE)).select("key").toArrow()
-        stripes.append(read_stripes(told, size, Bitmap(found), common.column("key").to_numpy().view(np.uint64)))
+        known = Bitmap(found)
+        likely = Bitmap(sieve(told, size, known, every))
+        stripes.append(read_stripes(told, size, known, likely, common.column("key").to_numpy().view(np.uint64)))
 
     totals = cut_lineage(_union(s.select(F.col("prefix").alias("phrase"), "total") for s in stripes)
                          .groupBy("phrase").agg(F.sum("total").alias("total")), "totals")
@@ -254,7 +321,7 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
               .join(totals.select(F.col("phrase").alias("right"), F.col("total").alias("r")), "right")
               .withColumn("score", F.expr("cast(a as decimal(20,0)) * 2000000 div (l + r)"))
               .groupBy("phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
-    scored = cut_lineage(scored, "scored")
+    scored = cut_lineage(_best(scored, F.rank(), F.col("phrase")[0], F.desc("cut.score"), F.desc("a"), most=most), "scored")
 
     said = F.posexplode(F.slice("phrase", F.lit(2), F.size("phrase"))).alias("place", "key")
     places = scored.select("phrase", "a", "cut", said)
@@ -264,7 +331,5 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     written = (spelled.groupBy("phrase", "a", "cut").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
                .withColumn("tongue", F.col("phrase")[0]).withColumn("phrase", F.array_join("words.word", " "))
                .join(tongues, "tongue"))
-    best = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):  # in parts first, so that no task ranks a whole language
-        written = written.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best))).where(F.col("rank") <= most)
-    return written.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    best = _best(written, F.row_number(), F.col("lang"), F.desc("cut.score"), F.desc("a"), F.asc("phrase"), most=most)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
