@@ -50,22 +50,34 @@ class TransverseMercator:
 UTM_23S = TransverseMercator(a=6378137.0, inv_f=298.257222101, lon0=-45.0, k0=0.9996,
                              false_easting=500000.0, false_northing=10000000.0)
 
-# Projections known by code; WGS84 and SIRGAS 2000 are taken as the same datum.
-KNOWN_CRS = {"EPSG:31983": UTM_23S}
+# Longitude and latitude in degrees, and the codes of SIRGAS 2000 / UTM zones 18S to 25S.  WGS84 and SIRGAS 2000 count
+# as the same datum.
+CRS84 = "CRS84"
+UTM_SOUTH = {f"EPSG:{31960 + zone}": zone for zone in range(18, 26)}
 
 
-def projection_for(crs: str) -> TransverseMercator:
-    try:
-        return KNOWN_CRS[crs.upper()]
-    except KeyError as exc:
-        raise ValueError(f"unsupported coordinate system {crs!r}") from exc
+def known_system(name: Column) -> Column:
+    """The system that a layer's ``crs`` names (in any of the usual forms), null if it is none of those above."""
+    code = F.regexp_extract(name, r"(?i)(?:^|:)(CRS84|EPSG:{1,2}(?:[\d.]+:)?\d+)$", 1)
+    short = F.upper(F.regexp_replace(code, r":.*:", ":"))
+    return F.when(short.isin(CRS84, *UTM_SOUTH), short)
 
 
-def project(lat: Column, lon: Column, proj: TransverseMercator = UTM_23S) -> Column:
-    """struct(x, y) in metres for WGS84 degrees; null when either input is null or NaN."""
+def project_to(system: Column, lat: Column, lon: Column) -> Column:
+    """struct(x, y) of WGS84 degrees in a known system, which may differ from row to row."""
+    meridian = F.substring_index(system, ":", -1).try_cast("int") * 6 - (31960 * 6 + 183)
+    plain = F.when(lat.isNotNull() & lon.isNotNull(), F.struct(lon.alias("x"), lat.alias("y")))
+    return F.when(system == CRS84, plain).when(system.isin(*UTM_SOUTH), project(lat, lon, UTM_23S, meridian.cast("double")))
+
+
+def project(lat: Column, lon: Column, proj: TransverseMercator = UTM_23S, meridian: Column | None = None) -> Column:
+    """struct(x, y) in metres for WGS84 degrees; null when either input is null or NaN.
+
+    ``meridian`` takes the place of the projection's own central meridian.
+    """
     e, big_a, alpha = proj.constants()
     phi = F.radians(lat)
-    dlam = F.radians(lon - F.lit(proj.lon0))
+    dlam = F.radians(lon - (F.lit(proj.lon0) if meridian is None else meridian))
     sin_phi = F.sin(phi)
     t = F.sinh(F.atanh(sin_phi) - F.lit(e) * F.atanh(F.lit(e) * sin_phi))
     xi = F.atan2(t, F.cos(dlam))

@@ -7,6 +7,8 @@ into one row per segment so the work is plain aggregation.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,37 +44,73 @@ def outline_segments(zones: DataFrame, *keep: str) -> DataFrame:
                            b.x.alias("x2"), b.y.alias("y2"))
 
 
-def ring_moments(segments: DataFrame, origin: DataFrame, *keys: str) -> DataFrame:
-    """Signed area and first moments per ring, relative to a per-zone origin (precision)."""
-    s = segments.join(origin, [*keys])
-    x1, y1 = F.col("x1") - F.col("ox"), F.col("y1") - F.col("oy")
-    x2, y2 = F.col("x2") - F.col("ox"), F.col("y2") - F.col("oy")
-    cross = x1 * y2 - x2 * y1
-    return (s.groupBy(*keys, "part_no", "ring_no").agg(
-        (F.sum(cross) / 2).alias("a"),
-        (F.sum((x1 + x2) * cross) / 6).alias("mx"),
-        (F.sum((y1 + y2) * cross) / 6).alias("my"),
-        F.first("ox").alias("ox"), F.first("oy").alias("oy")))
+def _covered(parts: np.ndarray, rings: np.ndarray) -> np.ndarray:
+    """Whether the region holds the ground after each of the sides that a line meets one after another."""
+    inside: set[tuple[int, int]] = set()
+    out = []
+    for ring in zip(parts.tolist(), rings.tolist()):
+        inside ^= {ring}
+        holes = {part for part, number in inside if number > 0}
+        out.append(any(number == 0 and part not in holes for part, number in inside))
+    return np.array(out)
+
+
+def region_moments(sides: np.ndarray, parts: np.ndarray, rings: np.ndarray) -> tuple[float, float, float]:
+    """Area and first moments of the union of a feature's parts, each its shell minus its holes.
+
+    ``sides`` has a row x1, y1, x2, y2 for each side of each ring.  The region is
+    cut at the height of every vertex and crossing; in the slabs between, sides do
+    not meet, and the ground between two neighbouring sides is a trapezoid.
+    """
+    x1, y1, x2, y2 = np.where((sides[:, 1] > sides[:, 3])[:, None], sides[:, [2, 3, 0, 1]], sides).T
+    total = np.zeros(3)
+    heights = np.unique(sides[:, [1, 3]])
+    for low, high in zip(heights[:-1], heights[1:]):
+        here = np.flatnonzero((y1 <= low) & (y2 >= high) & (y1 < y2))
+        slope = (x2[here] - x1[here]) / (y2[here] - y1[here])
+        start, end = x1[here] + (low - y1[here]) * slope, x1[here] + (high - y1[here]) * slope
+        order = np.lexsort((end, start))
+        here, start, end = here[order], start[order], end[order]
+        i, j = np.nonzero(np.triu(end[:, None] > end[None, :], 1)) if (np.diff(end) < 0).any() else (here[:0],) * 2
+        meet = (start[j] - start[i]) / (start[j] - start[i] + end[i] - end[j])
+        cuts = np.unique(np.concatenate([[0.0, 1.0], meet]))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            bottom, top = start + a * (end - start), start + b * (end - start)
+            order = np.argsort(bottom + top, kind="stable")
+            bottom, top, own = bottom[order], top[order], here[order]
+            ground = _covered(parts[own], rings[own])[:-1]
+            b0, b1, t0, t1 = bottom[:-1][ground], bottom[1:][ground], top[:-1][ground], top[1:][ground]
+            height, y = (b - a) * (high - low), low + a * (high - low)
+            wide, narrow = b1 - b0, t1 - t0
+            total += height * np.array([
+                (wide + narrow).sum() / 2,
+                (b1 * b1 + b1 * t1 + t1 * t1 - b0 * b0 - b0 * t0 - t0 * t0).sum() / 6,
+                (y * (wide + narrow) / 2 + height * (wide + 2 * narrow) / 6).sum()])
+    return tuple(total.tolist())
+
+
+def _moments(segments: pd.Series) -> pd.DataFrame:
+    """Area and centre of each feature from its sides, relative to its least coordinates (precision)."""
+    out = []
+    for rows in segments:
+        table = np.array([tuple(r.values()) if isinstance(r, dict) else tuple(r) for r in rows], float).reshape(-1, 6)
+        sides = table[:, 2:]
+        origin = sides.reshape(-1, 2).min(axis=0) if len(sides) else np.zeros(2)
+        area, mx, my = region_moments(sides - np.tile(origin, 2), table[:, 0].astype(int), table[:, 1].astype(int))
+        out.append((area, origin[0] + mx / area, origin[1] + my / area) if area > 0 else (0.0, None, None))
+    return pd.DataFrame(out, columns=["area_m2", "cx", "cy"])
 
 
 def centroids(zones: DataFrame) -> DataFrame:
-    """Area (holes subtracted) and area centroid of every feature; ring direction is irrelevant."""
-    segs = outline_segments(zones)
-    origin = segs.groupBy("zone_id").agg(F.min("x1").alias("ox"), F.min("y1").alias("oy"))
-    m = ring_moments(segs, origin, "zone_id")
-    sign = F.when(F.col("ring_no") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    orient = F.signum(F.col("a"))
-    per = m.select("zone_id", (sign * F.abs("a")).alias("wa"), (sign * orient * F.col("mx")).alias("wmx"),
-                   (sign * orient * F.col("my")).alias("wmy"), "ox", "oy")
-    agg = per.groupBy("zone_id").agg(F.sum("wa").alias("area"), F.sum("wmx").alias("mx"),
-                                     F.sum("wmy").alias("my"), F.first("ox").alias("ox"),
-                                     F.first("oy").alias("oy"))
-    has_area = F.col("area") != 0
-    features = zones.select("zone_id")
-    return features.join(agg, "zone_id", "left").select(
-        "zone_id", F.coalesce(F.col("area"), F.lit(0.0)).alias("area_m2"),
-        F.when(has_area, F.col("ox") + F.col("mx") / F.col("area")).alias("cx"),
-        F.when(has_area, F.col("oy") + F.col("my") / F.col("area")).alias("cy"))
+    """Area and area centroid of every feature's region: the union of its parts, each its shell minus its holes.
+
+    Ring direction is irrelevant.  A feature without area has no centre.
+    """
+    side = F.struct("part_no", "ring_no", "x1", "y1", "x2", "y2")
+    sides = outline_segments(zones).groupBy("zone_id").agg(F.collect_list(side).alias("sides"))
+    found = sides.select("zone_id", F.pandas_udf(_moments, "area_m2 double, cx double, cy double")("sides").alias("m"))
+    return zones.select("zone_id").join(found, "zone_id", "left").select(
+        "zone_id", F.coalesce("m.area_m2", F.lit(0.0)).alias("area_m2"), "m.cx", "m.cy")
 
 
 def vertex_bounds(zones: DataFrame, *keys: str) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlaspark.functions.geo import CRS84, known_system
 from atlaspark.operators import geocode, geometry, replies, spatial, zonal
 from atlaspark.operators.joins import materialise, sized_lookup
 from atlaspark.operators.register import TARGET_MUNICIPALITY, usable_for_mapping, with_clean_code
@@ -157,14 +158,15 @@ class Run:
     # -- zones ------------------------------------------------------------
     @cached_property
     def zones(self) -> DataFrame:
-        """Features that pass the geometry checks, restricted to the run's layers."""
+        """Features of the run's layers, each with its coordinate system; a degenerate ring holds no point."""
         z = self.inputs.zones.where(F.col("layer").isin(list(self.layers)))
-        return geometry.valid_zones(z)
+        return z.withColumn("crs", known_system(F.col("crs")))
 
     @cached_property
     def matches(self) -> DataFrame:
         """Distinct points strictly inside features: lat, lon, layer, zone_id, zone (written once)."""
-        points = spatial.distinct_points(self.resolved)
+        systems = [r.crs for r in self.zones.select("crs").distinct().collect() if r.crs]  # one for each known system at most
+        points = spatial.distinct_points(self.resolved, systems or [CRS84])
         cells = spatial.zone_cells(self.zones, self.cell_m)
         written, self.matches_size = materialise(spatial.point_matches(points, cells, self.cell_m),
                                                 "point-matches")

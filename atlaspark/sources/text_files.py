@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,16 @@ def _to_points(rings_of_pairs):
         ring, lambda p: F.struct(F.element_at(p, 1).alias("x"), F.element_at(p, 2).alias("y"))))
 
 
+def polygon_parts(geometry: Column) -> Column:
+    """Parts of a GeoJSON geometry (``type``, and ``coordinates`` as text); null unless it is a well-formed polygon or several."""
+    coords, kind = geometry["coordinates"], geometry["type"]
+    single = F.from_json(coords, "array<array<array<double>>>")
+    parts = (F.when(kind == "MultiPolygon", F.from_json(coords, "array<array<array<array<double>>>>"))
+             .when(kind == "Polygon", F.when(single.isNotNull(), F.array(single))))
+    ok_pairs = F.forall(F.flatten(F.flatten(parts)), lambda p: (F.size(p) >= 2) & p.isNotNull())
+    return F.when(parts.isNotNull() & F.coalesce(ok_pairs, F.lit(False)), F.transform(parts, _to_points)).cast(GEOMETRY)
+
+
 def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
     """Read newline-delimited GeoJSON features into (zone_id, name, geometry).
 
@@ -116,17 +126,8 @@ def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
     f = lines.select(F.from_json("value", _FEATURE).alias("f")).select("f.*")
-    coords = F.col("geometry.coordinates")
-    multi = F.from_json(coords, "array<array<array<array<double>>>>")
-    single = F.from_json(coords, "array<array<array<double>>>")
-    gtype = F.col("geometry.type")
-    parts = (F.when(gtype == "MultiPolygon", multi)
-             .when(gtype == "Polygon", F.when(single.isNotNull(), F.array(single))))
-    ok_pairs = F.forall(F.flatten(F.flatten(parts)), lambda p: (F.size(p) >= 2) & p.isNotNull())
-    geometry = F.when(parts.isNotNull() & F.coalesce(ok_pairs, F.lit(False)),
-                      F.transform(parts, _to_points)).cast(GEOMETRY)
     return f.select(F.col("properties.zone_id").alias("zone_id"), F.col("properties.name").alias("name"),
-                    geometry.alias("geometry"))
+                    polygon_parts(F.col("geometry")).alias("geometry"))
 
 
 def write_geojson_features(zones: DataFrame, path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from atlaspark.operators import geocode, register, replies
 from atlaspark.plans import geocoding, zonal
-from atlaspark.plans.zones import name_attribute
+from atlaspark.sources.layer_files import name_attribute
 
 
 def test_a_remembered_miss_has_neither_longitude_nor_tier(spark, odd):
@@ -49,6 +49,6 @@ def test_years_come_in_order_and_need_no_row_numbers(spark, sf001):
     assert Run(spark, sf001, numbered=True).geocoded.where(F.col("row_no").isNull()).count() == 0
 
 
-def test_name_attribute_is_found_or_given():
-    assert name_attribute(["ID", "nm_zone", "name"], ("NOME", "NM_")) == "nm_zone"
-    assert name_attribute(["ID", "nm_zone"], ("NM_",), given="id") == "ID"
+def test_name_attribute_is_the_first_that_a_term_occurs_in(spark):
+    rows = spark.createDataFrame([(["ID", "nm_zone", "Nome"],), (["id", None],), ([],), (None,)], "names array<string>")
+    assert [r.a for r in rows.select(name_attribute(F.col("names"), ("NOME", "NM_")).alias("a")).collect()] == ["nm_zone", None, None, None]
