@@ -52,7 +52,7 @@ def _covered(parts: np.ndarray, rings: np.ndarray) -> np.ndarray:
         inside ^= {ring}
         holes = {part for part, number in inside if number > 0}
         out.append(any(number == 0 and part not in holes for part, number in inside))
-    return np.array(out)
+    return np.array(out, bool)
 
 
 def region_moments(sides: np.ndarray, parts: np.ndarray, rings: np.ndarray) -> tuple[float, float, float]:

@@ -70,6 +70,7 @@ def test_index_grows_with_the_boundary(spark):
     ([[square(0, 0, 4, 4)], [square(0, 0, 4, 4)]], 16, (2, 2)),
     ([[square(0, 0, 6, 6), square(1, 1, 3, 3), square(2, 2, 4, 4)]], 29, None),
     ([[square(0, 0, 2, 2)], [square(5, 0, 7, 2)]], 8, (3.5, 1)),
+    ([[square(0, 0, 2, 2)], [square(0, 5, 2, 7)]], 8, (1, 3.5)),
     ([[ring_of([(0, 0), (4, 4), (8, 0)])], [ring_of([(0, 4), (4, 0), (8, 4)])]], 24, (4, 2)),
     ([[ring_of([(1, 1), (2, 2)])]], 0, None)])
 def test_area_is_that_of_the_union(spark, parts, area, centre):
