@@ -97,7 +97,7 @@ def run_zonal(spark: SparkSession, folder: str, out: str) -> dict:
     """Zone-year table by year, coverage, one text report per layer, and chart and map tables."""
     run = Run(spark, folder, numbered=True)
     run.zonal.write.mode("overwrite").partitionBy("year").parquet(f"{out}/zone_year")
-    quality.assignment_coverage(run.assigned).write.mode("overwrite").json(f"{out}/assignment_coverage")
+    quality.assignment_coverage(run.assigned_totals).write.mode("overwrite").json(f"{out}/assignment_coverage")
     lines = report.report_lines(run.zonal)
     (lines.repartition("layer").sortWithinPartitions("layer", "line_no").select("layer", "line")
      .write.mode("overwrite").partitionBy("layer").option("encoding", "UTF-8").text(f"{out}/report"))

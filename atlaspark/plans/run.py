@@ -179,6 +179,17 @@ class Run:
         matches = self.matches
         return spatial.assign_rows(rows, matches, self.layers, matches_size=self.matches_size)
 
+    @cached_property
+    def assigned_totals(self) -> DataFrame:
+        """Rows and jobs per year and code, with the features of each layer that hold them (or one null).
+
+        Register rows are totalled first, so none is repeated for each layer.
+        """
+        keys = ["year", "clean_code", "lat", "lon", "coord_source"]
+        totals = self.geocoded.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("jobs").alias("jobs"))
+        matches = self.matches
+        return spatial.assign_rows(totals, matches, self.layers, matches_size=self.matches_size)
+
     @cached_property
     def zonal(self) -> DataFrame:
         """Zone-year totals, built from per-point totals so the join never sees register rows."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from atlaspark.functions.geo import project
 from atlaspark.operators import clusters, geometry, quality, sketches, zonal
 from atlaspark.plans.run import Run
+from atlaspark.session import cut_lineage
 
 
 def point_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def top_zones_ranked(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def assignment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per layer: join rows that found a zone, all join rows, and the percentage."""
-    return quality.assignment_coverage(Run(spark, folder).assigned)
+    return quality.assignment_coverage(Run(spark, folder).assigned_totals)
 
 
 def year_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,23 +104,33 @@ def zone_job_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def unassigned_geocoded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Geocoded rows in no zone of a layer, with the tier that placed them."""
-    return quality.unassigned_rows(Run(spark, folder).assigned)
+    return quality.unassigned_rows(Run(spark, folder).assigned_totals)
 
 
 def overlapping_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Rows counted in more than one feature of one layer, where polygons overlap."""
-    return quality.overlapping_pairs(Run(spark, folder).assigned)
+    return quality.overlapping_pairs(Run(spark, folder).assigned_totals)
 
 
 def fallback_exposure_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone and year: jobs by tier and the share resting on prefix or default points."""
     run = Run(spark, folder)
-    return quality.fallback_exposure(run.assigned, run.zonal)
+    return quality.fallback_exposure(run.assigned_totals, run.zonal)
 
 
 def cross_layer_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs per year by neighbourhood and district together."""
-    return quality.cross_layer(Run(spark, folder).assigned)
+    return quality.cross_layer(Run(spark, folder).assigned_totals)
+
+
+def job_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every register row and job of the city by outcome, per layer and year; fails if any is unaccounted for."""
+    run = Run(spark, folder)
+    outcomes = cut_lineage(quality.reconcile(run.inputs.register, run.municipality, run.resolved, run.matches, run.layers), "outcomes")
+    missing = quality.unaccounted(outcomes, run.inputs.register, run.municipality, run.layers).take(1)
+    if missing:
+        raise RuntimeError(f"outcomes do not add up to the register: {missing[0].asDict()}")
+    return outcomes
 
 
 def approx_zone_job_quantiles(spark: SparkSession, folder: str) -> DataFrame:
