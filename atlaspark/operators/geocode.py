@@ -36,10 +36,14 @@ class GeocodeSettings:
 
 
 def cache_entries(cache: DataFrame) -> DataFrame:
-    """One entry per cleaned key; identical rows collapse and the latest ``cached_at`` wins."""
-    latest = F.max(F.struct("cached_at", "lat", "lon", "source")).alias("e")
+    """One entry per cleaned key; identical rows collapse and the latest ``cached_at`` wins.
+
+    ``run`` is the run that looked the key up, 0 for entries from elsewhere.
+    """
+    run = F.coalesce("run", F.lit(0)) if "run" in cache.columns else F.lit(0)
+    latest = F.max(F.struct("cached_at", "lat", "lon", "source", run.alias("run"))).alias("e")
     return (cache.groupBy(clean_code(F.col("postal_code")).alias("postal_code")).agg(latest)
-            .select("postal_code", "e.lat", "e.lon", "e.source", "e.cached_at"))
+            .select("postal_code", "e.lat", "e.lon", "e.source", "e.cached_at", "e.run"))
 
 
 def code_rows(extract: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 ``run_geocoding`` resumes from the newest committed cache snapshot when one
 exists, looks up only codes not yet cached, and commits a new snapshot to a
-new folder.  ``run_zonal`` writes the zone-year table partitioned by year,
+new folder before it writes any row; a run that stops in between loses no lookup.  ``run_zonal`` writes the zone-year table partitioned by year,
 one UTF-8 text report per layer, and chart and map tables per layer and year.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +30,35 @@ def write_extract(spark: SparkSession, folder: str, out: str) -> None:
 
 
 class ResumingRun(Run):
-    """A run whose cache is the newest committed snapshot of a store, if any."""
+    """A run whose cache is the newest committed snapshot of a store, if any.
 
-    def __init__(self, spark: SparkSession, folder: str, store: CacheStore, **kw):
+    ``loaded_before`` leaves out register rows published at that time or later.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store: CacheStore, loaded_before: datetime | None = None, **kw):
         super().__init__(spark, folder, **kw)
         self.store = store
         previous = store.latest(spark)
         if previous is not None:
             self.inputs = replace(self.inputs, cache=previous)
+        if loaded_before is not None:
+            known = F.col("loaded_at") < F.lit(loaded_before.isoformat()).cast("timestamp_ntz")
+            self.inputs = replace(self.inputs, register=self.inputs.register.where(known))
+
+    def save_cache(self) -> str:
+        """Look up the codes that the cache lacks and commit the next snapshot; returns its folder."""
+        columns = ["postal_code", "lat", "lon", "source", "cached_at", "run"]
+        new = self.fresh.select(F.col("clean_code").alias("postal_code"), "lat", "lon", "source",
+                                F.localtimestamp().cast("timestamp_ntz").alias("cached_at"),
+                                F.lit(self.store.next_run(self.spark)).alias("run"))
+        return self.store.commit(self.spark, self.entries.select(*columns).unionByName(new))
 
 
 def run_geocoding(spark: SparkSession, folder: str, out: str, store_path: str | None = None) -> dict:
     """Geocode the extract and write rows (CSV), the next cache snapshot, the mapping (JSON) and reports."""
     store = CacheStore(store_path or f"{out}/cache")
     run = ResumingRun(spark, folder, store)
-    snapshot_path = store.commit(spark, run.snapshot)
+    snapshot_path = run.save_cache()
     geocoded = run.geocoded.select(*GEOCODED_COLUMNS)
     write_csv(geocoded, f"{out}/geocoded_csv", mode="overwrite")
     (spark.read.parquet(snapshot_path).where(F.col("lat").isNotNull()).select("postal_code", "lat", "lon")

@@ -32,7 +32,9 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of every committed batch folder under ``path`` (empty before the first batch)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

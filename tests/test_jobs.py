@@ -1,9 +1,11 @@
 """The writing jobs: outputs exist, the cache resumes, a second run looks nothing up."""
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from atlaspark.operators import geocode
 from atlaspark.plans import geocoding, jobs
 from atlaspark.sources.cache_store import CacheStore
 from atlaspark.sources.text_files import GEOCODED_CSV_SCHEMA, read_csv
@@ -32,6 +34,32 @@ def test_geocoding_job_resumes_without_new_lookups(spark, sf001, tmp_path):
     assert mapping.count() == snap1.where(F.col("lat").isNotNull()).count()
 
 
+def test_a_stopped_run_loses_no_lookup(spark, sf001, tmp_path):
+    out = str(tmp_path / "geo")
+    store = CacheStore(f"{out}/cache")
+    early = jobs.ResumingRun(spark, sf001, store, loaded_before=dt.datetime(2020, 1, 1))
+    asked = {r.clean_code for r in early.pending.collect()}
+    saved = early.save_cache()  # stops here: no rows are written
+    (tmp_path / "geo/cache/snapshots/v000001-unfinished").mkdir()
+    assert asked and not (tmp_path / "geo/geocoded_csv").exists()
+
+    second = jobs.run_geocoding(spark, sf001, out)
+    rows = {r.postal_code: r for r in spark.read.parquet(second["snapshot"]).collect()}
+    given = {r.postal_code for r in geocode.cache_entries(spark.read.parquet(f"{sf001}/geocode_cache.parquet")).collect()}
+    assert {k for k, r in rows.items() if r.run == 0} == given
+    assert {k for k, r in rows.items() if r.run == 1} == asked and any(r.run == 2 for r in rows.values())
+    first = {r.postal_code: r for r in spark.read.parquet(saved).collect()}
+    assert all(rows[k] == r for k, r in first.items())  # times of lookup included
+    snapshot = spark.read.parquet(second["snapshot"]).select("postal_code", "lat", "lon", "source")
+    assert_same(snapshot, geocoding.geocode_cache_update(spark, sf001))
+    assert_same(read_csv(spark, second["geocoded_csv"], GEOCODED_CSV_SCHEMA), geocoding.geocode_establishments(spark, sf001))
+    assert jobs.ResumingRun(spark, sf001, store).pending.count() == 0
+
+
+def assert_same(got, want):
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_zonal_job_writes_reports_and_tables(spark, sf001, tmp_path):
     out = str(tmp_path / "zonal")
     written = jobs.run_zonal(spark, sf001, out)
