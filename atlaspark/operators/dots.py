@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atlaspark.functions.dots import JITTER_DEG, dot_count, jitter, marker_opacity, marker_size
 from atlaspark.functions.geo import UTM_23S, TransverseMercator, project
+from atlaspark.operators.joins import sized_lookup
 
 UNKNOWN_ZONE = "Desconhecido"
 
@@ -41,12 +42,15 @@ def dot_rows(rows: DataFrame) -> DataFrame:
 
 def code_style(dots: DataFrame) -> DataFrame:
     """Per year and raw postal code: total dots and jobs, styled like the code's lowest row_no."""
-    first = F.min_by(F.struct("size", "opacity"), F.col("row_no"))
-    return (dots.groupBy("year", "postal_code")
-            .agg(F.sum("n_dots").cast("long").alias("dots"), F.sum("jobs").cast("long").alias("jobs"),
-                 first.alias("s"))
-            .select("year", "postal_code", "dots", "jobs", F.col("s.size").alias("size"),
-                    F.col("s.opacity").alias("opacity")))
+    return dots.groupBy("year", "postal_code").agg(
+        F.sum("n_dots").cast("long").alias("dots"), F.sum("jobs").cast("long").alias("jobs"),
+        F.min_by("size", "row_no").alias("size"), F.min_by("opacity", "row_no").alias("opacity"))
+
+
+def styled_by_code(dots: DataFrame) -> DataFrame:
+    """Rows with dots, where all of a year and raw postal code look like the code's first row."""
+    styles = code_style(dots).select("year", "postal_code", "size", "opacity")
+    return dots.drop("size", "opacity").join(sized_lookup(styles), ["year", "postal_code"])
 
 
 def expand_dots(dots: DataFrame, seed: int = 0, radius: float = JITTER_DEG,
@@ -61,8 +65,12 @@ def expand_dots(dots: DataFrame, seed: int = 0, radius: float = JITTER_DEG,
             .withColumn("x", F.col("_p.x")).withColumn("y", F.col("_p.y")).drop("_p"))
 
 
-def dot_layer(rows: DataFrame, seed: int = 0) -> DataFrame:
-    """The published dot layer: year, postal_code, zone, jobs, dot_no, size, opacity, x, y."""
-    dots = expand_dots(dot_rows(rows), seed)
+def dot_layer(rows: DataFrame, seed: int = 0, by_code: bool = False) -> DataFrame:
+    """The published dot layer: year, postal_code, zone, jobs, dot_no, size, opacity, x, y.
+
+    With ``by_code``, dots of one postal code and year share one style, as on the maps.
+    """
+    styled = styled_by_code(dot_rows(rows)) if by_code else dot_rows(rows)
+    dots = expand_dots(styled, seed)
     return dots.select("year", "postal_code", F.lit(UNKNOWN_ZONE).alias("zone"), "jobs",
                        F.col("dot_no").cast("int"), "size", "opacity", "x", "y", "row_no")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from atlaspark.plans.geocoding import GEOCODED_COLUMNS
 from atlaspark.plans.run import Run
 from atlaspark.sources.cache_store import CacheStore
 from atlaspark.sources.tables import read_register
-from atlaspark.sources.text_files import write_csv
+from atlaspark.sources.text_files import write_csv, write_text_file
+
+MAP_TABLES = ("zone_fills", "outlines", "extent", "dots", "labels", "bars", "captions")
 
 
 def write_extract(spark: SparkSession, folder: str, out: str) -> None:
@@ -72,15 +75,11 @@ def run_geocoding(spark: SparkSession, folder: str, out: str, store_path: str |
 def map_tables(run: Run, seed: int = 0) -> dict[str, DataFrame]:
     """Every table a map needs, each with layer and year columns where they apply."""
     z = run.zonal
-    fills = zonal.fill_listing(run.inputs.zones, z, run.years)
-    outlines = geometry.outline_segments(run.inputs.zones, "layer")
-    extent = geometry.layer_extent(run.inputs.zones)
-    dot_layer = dots.dot_layer(run.geocoded, seed)
     return {
-        "zone_fills": fills,
-        "outlines": outlines,
-        "extent": extent,
-        "dots": dot_layer,
+        "zone_fills": zonal.fill_listing(run.inputs.zones, z, run.years),
+        "outlines": geometry.outline_segments(run.inputs.zones, "layer"),
+        "extent": geometry.layer_extent(run.inputs.zones),
+        "dots": dots.dot_layer(run.geocoded, seed, by_code=True),
         "labels": report.label_anchors(z, run.inputs.zones, run.centroids),
         "bars": report.bar_rows(z),
         "captions": report.map_captions(z),
@@ -88,24 +87,76 @@ def map_tables(run: Run, seed: int = 0) -> dict[str, DataFrame]:
 
 
 def write_map_tables(run: Run, out: str, seed: int = 0) -> DataFrame:
-    """Write each map table (partitioned by layer and year where present); returns an index of rows."""
+    """Write each map table in folders by layer and year, where it has them; returns an index of rows.
+
+    Rows are brought together by folder first, so that a folder has few files, and
+    a large one is still written by many tasks.
+    """
     index = []
     spark = run.spark
     for name, df in map_tables(run, seed).items():
         keys = [c for c in ("layer", "year") if c in df.columns]
         path = f"{out}/{name}"
-        df.write.mode("overwrite").partitionBy(*keys).parquet(path)
-        written = spark.read.parquet(path)
-        counts = written.groupBy(*keys).count() if keys else written.groupBy().count()
+        df.hint("rebalance", *map(F.col, keys)).write.mode("overwrite").partitionBy(*keys).parquet(path)
+        counts = spark.read.parquet(path).groupBy(*keys).count()
         for k in ("layer", "year"):
             if k not in counts.columns:
                 counts = counts.withColumn(k, F.lit(None).cast("string" if k == "layer" else "int"))
         index.append(counts.select(F.lit(name).alias("table"), "layer", F.col("year").cast("int"),
                                    F.col("count").alias("rows"), F.lit(path).alias("path")))
-    out_df = index[0]
-    for part in index[1:]:
-        out_df = out_df.unionByName(part)
-    return out_df
+    return reduce(DataFrame.unionByName, index)
+
+
+def read_map(spark: SparkSession, out: str, layer: str, year: int) -> dict[str, DataFrame]:
+    """The rows of one map from each table that ``write_map_tables`` wrote; only that map's folders are read."""
+    wanted = {"layer": layer, "year": year}
+    tables = {}
+    for name in MAP_TABLES:
+        table = spark.read.parquet(f"{out}/{name}")
+        for key in wanted.keys() & set(table.columns):
+            table = table.where(F.col(key) == wanted[key])
+        tables[name] = table
+    return tables
+
+
+def count_maps(spark: SparkSession, out: str) -> DataFrame:
+    """What each written map holds: a row per layer and year, also for maps without dots, labels or bars."""
+    read = {name: spark.read.parquet(f"{out}/{name}") for name in MAP_TABLES}
+    maps = read["zone_fills"].groupBy("layer", "year").agg(
+        F.count(F.lit(1)).alias("features"), F.count(F.when(F.col("jobs") > 0, 1)).alias("filled"))
+    length = F.sqrt(F.pow(F.col("x2") - F.col("x1"), 2) + F.pow(F.col("y2") - F.col("y1"), 2))
+    outlines = read["outlines"].groupBy("layer").agg(F.sum(length).alias("outline_m"))
+    looks = read["dots"].groupBy("year", "postal_code", "size", "opacity").count()
+    drawn = looks.groupBy("year").agg(F.sum("count").alias("dots"), F.count_distinct("postal_code").alias("codes"),
+                                      F.count(F.lit(1)).alias("styles"))
+    labels, bars = (read[n].groupBy("layer", "year").agg(F.count(F.lit(1)).alias(n)) for n in ("labels", "bars"))
+    found = (maps.join(outlines, "layer", "left").join(drawn, "year", "left").join(labels, ["layer", "year"], "left")
+             .join(bars, ["layer", "year"], "left").join(read["captions"].select("layer", "year", "title"), ["layer", "year"], "left"))
+    return found.na.fill(0, ["outline_m", "dots", "codes", "styles", "labels", "bars"]).select(
+        "layer", F.col("year").cast("int").alias("year"), "features", "filled", "outline_m", "dots", "codes", "styles",
+        "labels", "bars", "title")
+
+
+def write_reports(zone_years: DataFrame, out: str, words: tuple[report.LayerWords, ...] = report.DEFAULT_WORDS) -> dict[str, str]:
+    """Write the text report of each layer to a file of its own name under ``out``; returns layer to path.
+
+    A report has a dozen lines a year, so each is written from one string.
+    """
+    lines = report.report_lines(zone_years, words).groupBy("layer").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", F.concat("line", F.lit("\n")).alias("line")))).alias("lines"))
+    texts = {r.layer: r.text for r in lines.select("layer", F.array_join("lines.line", "").alias("text")).collect()}
+    paths = {w.layer: f"{out}/{w.report_file}" for w in words}
+    for layer, path in paths.items():
+        write_text_file(zone_years.sparkSession, path, texts[layer])
+    return paths
+
+
+def read_reports(spark: SparkSession, out: str, words: tuple[report.LayerWords, ...] = report.DEFAULT_WORDS) -> DataFrame:
+    """The report files under ``out``: file_name, layer, bytes and content."""
+    name = F.substring_index("path", "/", -1)
+    layer = F.try_element_at(F.create_map(*[F.lit(x) for w in words for x in (w.report_file, w.layer)]), name)
+    return spark.read.format("binaryFile").load(out).select(
+        name.alias("file_name"), layer.alias("layer"), F.col("length").alias("bytes"), F.decode("content", "UTF-8").alias("content"))
 
 
 def run_zonal(spark: SparkSession, folder: str, out: str) -> dict:
@@ -113,8 +164,6 @@ def run_zonal(spark: SparkSession, folder: str, out: str) -> dict:
     run = Run(spark, folder, numbered=True)
     run.zonal.write.mode("overwrite").partitionBy("year").parquet(f"{out}/zone_year")
     quality.assignment_coverage(run.assigned_totals).write.mode("overwrite").json(f"{out}/assignment_coverage")
-    lines = report.report_lines(run.zonal)
-    (lines.repartition("layer").sortWithinPartitions("layer", "line_no").select("layer", "line")
-     .write.mode("overwrite").partitionBy("layer").option("encoding", "UTF-8").text(f"{out}/report"))
+    write_reports(run.zonal, f"{out}/report")
     write_map_tables(run, f"{out}/maps")
     return {"zone_year": f"{out}/zone_year", "report": f"{out}/report", "maps": f"{out}/maps"}

@@ -139,3 +139,13 @@ def write_geojson_features(zones: DataFrame, path: str) -> None:
         F.struct("zone_id", "name").alias("properties"),
         F.struct(F.lit("MultiPolygon").alias("type"), coords.alias("coordinates")).alias("geometry"))
     zones.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).write.text(path)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file of exactly that name to any file system that Spark knows, in place of an older one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -5,8 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from atlaspark.operators import geocode
-from atlaspark.plans import geocoding, jobs
+from atlaspark.operators import geocode, report
+from atlaspark.plans import geocoding, jobs, maps, zonal
 from atlaspark.sources.cache_store import CacheStore
 from atlaspark.sources.text_files import GEOCODED_CSV_SCHEMA, read_csv
 
@@ -65,13 +65,38 @@ def test_zonal_job_writes_reports_and_tables(spark, sf001, tmp_path):
     written = jobs.run_zonal(spark, sf001, out)
     zone_year = spark.read.parquet(written["zone_year"])
     assert "year" in zone_year.columns and zone_year.count() > 0
-    reports = sorted(Path(written["report"]).glob("layer=*/part-*"))
-    assert {p.parent.name for p in reports} == {"layer=neighbourhood", "layer=district"}
+    reports = sorted(p for p in Path(written["report"]).iterdir() if p.name[0] not in "._")
+    assert [p.name for p in reports] == ["relatorio_emprego_campo_alto.txt", "relatorio_emprego_campo_alto_sdu.txt"]
     for p in reports:
         text = p.read_text(encoding="utf-8").splitlines()
         assert text[0].startswith("RELATÓRIO DE EMPREGO FORMAL")
         assert text[1] == "=" * 50
-    assert (Path(written["maps"]) / "dots").exists()
+    one = jobs.read_map(spark, written["maps"], "district", 2020)
+    assert set(one) == set(jobs.MAP_TABLES) and all(table.count() for table in one.values())
+    assert {r.year for r in one["dots"].select("year").distinct().collect()} == {2020}
+    assert one["zone_fills"].select("layer", "year").distinct().count() == 1
+
+    # A second report takes the place of the first, however long that was.
+    (Path(written["report"]) / reports[0].name).write_text("older\n" * 10_000)
+    lines = report.report_lines(zone_year.where("layer = 'neighbourhood'").unionByName(zone_year.where("layer = 'district'")))
+    jobs.write_reports(zone_year, written["report"])
+    for r in jobs.read_reports(spark, written["report"]).collect():
+        want = [x.line for x in lines.where(F.col("layer") == r.layer).orderBy("line_no").collect()]
+        assert r.content == "".join(f"{line}\n" for line in want) and r.bytes == len(r.content.encode())
+
+
+def test_maps_hold_what_their_queries_give(spark, sf001):
+    rows = {(r.layer, r.year): r for r in maps.map_package_readback(spark, sf001).collect()}
+    drawn = {r.year: r for r in maps.dot_density_layer(spark, sf001).groupBy("year").agg(
+        F.count("*").alias("dots"), F.count_distinct("postal_code").alias("codes")).collect()}
+    fills = {(r.layer, r.year): r for r in zonal.zone_fill_listing(spark, sf001).groupBy("layer", "year").agg(
+        F.count("*").alias("features"), F.sum((F.col("jobs") > 0).cast("int")).alias("filled")).collect()}
+    titles = {(r.layer, r.year): r.title for r in maps.map_captions(spark, sf001).collect()}
+    assert rows.keys() == fills.keys()
+    for key, r in rows.items():
+        assert (r.dots, r.codes, r.styles) == (drawn[r.year].dots, drawn[r.year].codes, drawn[r.year].codes)
+        assert (r.features, r.filled, r.title) == (fills[key].features, fills[key].filled, titles.get(key))
+        assert r.labels == r.bars == 5 and r.outline_m > 10_000
 
 
 def test_register_row_numbers_follow_files_and_positions(spark, tmp_path):
