@@ -3,9 +3,9 @@
 Counts are kept in stripes: each prefix has an associative counter of the words
 that follow it.  A task gathers stripes for its texts; equal prefixes then meet
 and their stripes are merged element by element.  From the merged stripes come the
-counts of all phrases (a prefix and a word that follows), the totals of prefixes
-(all that follows, the end of a piece included), and how much of a phrase's
-occurrences its most frequent longer phrase covers.
+counts of all phrases (a prefix and a word that follows), with them the totals of
+all longer prefixes, and how much of a phrase's occurrences its most frequent
+longer phrase covers.
 
 Prefixes grow by a word at a time.  Only those that are frequent enough are
 counted further, which loses nothing, as no phrase is more frequent than its
@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atlaspark.llm.sieve import Bitmap, frequent_keys
 from atlaspark.llm.words import mix, plain_text, slices, text_bytes, words
 from atlaspark.session import cut_lineage
 
@@ -36,7 +37,6 @@ LONGEST = 4
 COVERED_PERCENT = 80
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
-FILTER_BITS = 27
 HELD_ENTRIES = 1 << 20
 # Stripes of prefixes that make up a thousandth of all words, so a thousand at most, are merged in parts.
 COMMON_SHARE, STRIPE_PARTS = 1000, 256
@@ -64,22 +64,6 @@ def longer(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(keys * _BASE + hashes)
 
 
-class Bitmap:
-    """Which keys are in a set of any size; the more there are, the more others are let through."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-        found = keys.groupBy(F.shiftright(place, 6).alias("cell")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-        cells = np.zeros(1 << FILTER_BITS - 6, np.int64)
-        cells[found.column("cell").to_numpy()] = found.column("bits").to_numpy()
-        self.shared = keys.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - FILTER_BITS)
-        return self.shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1) == 1
-
-
 def to_stripes(keys: np.ndarray, parts: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One row for each prefix (and part of it) from entries of phrases; equal entries are added up."""
     order = np.lexsort((phrases[:, -1], parts, keys))
@@ -117,57 +101,27 @@ def continued(texts: pa.Array, tongues: np.ndarray, size: int, known: Bitmap | N
     return keys[frequent], [c[frequent] for c in columns]
 
 
-def sieve(docs: DataFrame, size: int, known: Bitmap, every: int) -> DataFrame:
-    """``key`` of each phrase of ``size`` + 1 words that may be frequent, to the precision that a bitmap needs.
-
-    A code is the key's first bits: those that name one of ``2 ** bits`` ranges, in
-    proportion to ``every`` (all words), and 32 more.
-    """
-    bits = max(6, (every >> 22).bit_length())
-
-    def rows(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        ranges, first = np.unique(codes >> np.uint64(32), return_index=True)
-        low = np.split(codes.astype(np.uint32).view(np.uint8).reshape(-1, 4), first[1:])
-        return pa.RecordBatch.from_arrays([
-            pa.array(ranges.astype(np.int64)), pa.array([part.T.tobytes() for part in low], pa.binary()),  # sorted bytes shrink well
-            pa.array([part.tobytes() for part in np.split(np.minimum(counts, LEAST_COUNT).astype(np.uint8), first[1:])], pa.binary())],
-            ["range", "codes", "counts"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, entries = [np.zeros(0, np.uint64)], 0
-        for batch in batches:
-            tongues = batch.column("tongue").to_numpy().view(np.uint64)
-            for begin, part in slices(plain_text(batch.column("text"))):
-                keys, columns = continued(part, tongues[begin : begin + len(part)], size, known)
-                follows = columns[-1] != 0
-                held.append(longer(keys[follows], columns[-1][follows]) >> np.uint64(32 - bits))
-                entries += len(held[-1])
-                if entries > 4 * HELD_ENTRIES:
-                    yield rows(*np.unique(np.concatenate(held), return_counts=True))
-                    held, entries = [], 0
-        if entries:
-            yield rows(*np.unique(np.concatenate(held), return_counts=True))
-
-    def frequent(key: tuple, table: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                                for c in table.column("codes")])
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8) for c in table.column("counts")])
-        order = np.argsort(codes)
-        first = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0))
-        often = codes[order[first]][np.add.reduceat(counts[order], first, dtype=np.int64) >= LEAST_COUNT].astype(np.uint64)
-        return pa.table({"key": ((np.uint64(key[0].as_py()) << np.uint64(32) | often) << np.uint64(32 - bits)).view(np.int64)})
+def likely_phrases(docs: DataFrame, size: int, known: Bitmap, every: int) -> Bitmap:
+    """Phrases of ``size`` + 1 words that may be frequent; ``every`` is the number of all words."""
+    def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        tongues = batch.column("tongue").to_numpy().view(np.uint64)
+        for begin, part in slices(plain_text(batch.column("text"))):
+            keys, columns = continued(part, tongues[begin : begin + len(part)], size, known)
+            follows = columns[-1] != 0
+            yield longer(keys[follows], columns[-1][follows])
 
-    found = docs.mapInArrow(run, "range long, codes binary, counts binary")
-    return cut_lineage(found.groupBy("range").applyInArrow(frequent, "key long"), "sieve")
+    return Bitmap(frequent_keys(docs, keys_of, LEAST_COUNT, every))
 
 
 def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray) -> Callable:
-    """Stripes of all known prefixes of ``size`` words; what follows but is not likely to be frequent counts as next word 0."""
+    """Stripes of known prefixes of ``size`` words with what follows them and is likely to be frequent."""
     def found(texts: pa.Array, tongues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, columns = continued(texts, tongues, size, known)
-        if likely is not None:
-            columns[-1] = np.where(likely.has(longer(keys, columns[-1])), columns[-1], np.uint64(0))
-        return keys, np.stack(columns, axis=1)
+        phrases = np.stack(columns, axis=1)
+        if likely is None:
+            return keys, phrases
+        chosen = (columns[-1] != 0) & likely.has(longer(keys, columns[-1]))
+        return keys[chosen], phrases[chosen]
 
     def summed(keys: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         whole = longer(keys, phrases[:, -1])
@@ -220,7 +174,7 @@ def merge_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         offsets = offsets - offsets[0]
         following, counts = (stripes.column(n).flatten().to_numpy() for n in ("next", "count"))
         following = following.view(np.uint64)
-        keep = (counts >= LEAST_COUNT) & (following != 0)
+        keep = counts >= LEAST_COUNT
         ends = np.append(0, np.cumsum(keep))[offsets].astype(np.int32)
         keys = longer(np.repeat(stripes.column("key").to_numpy().view(np.uint64), np.diff(offsets)), following)
         return pa.RecordBatch.from_arrays([
@@ -301,14 +255,13 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
         found = stripes[-1].select(F.explode(F.arrays_zip("key", "count")).alias("x")).select("x.*")
         common = found.where(F.col("count") >= max(1, every // COMMON_SHARE)).select("key").toArrow()
         known = Bitmap(found)
-        likely = Bitmap(sieve(told, size, known, every))
+        likely = likely_phrases(told, size, known, every)
         stripes.append(read_stripes(told, size, known, likely, common.column("key").to_numpy().view(np.uint64)))
 
-    totals = cut_lineage(_union(s.select(F.col("prefix").alias("phrase"), "total") for s in stripes)
-                         .groupBy("phrase").agg(F.sum("total").alias("total")), "totals")
-    phrases = _union(s.select("prefix", F.explode(F.arrays_zip("next", "count")).alias("x")) for s in stripes[1:]).select(
+    counted = _union(s.select("prefix", F.explode(F.arrays_zip("next", "count")).alias("x")) for s in stripes).select(
         "prefix", F.concat("prefix", F.array("x.next")).alias("phrase"), F.col("x.count").alias("a"))
-    phrases = cut_lineage(phrases, "phrases")
+    counted = cut_lineage(counted, "phrases")
+    phrases = counted.where(F.size("phrase") > 2)
     rest = F.concat(F.slice("phrase", 1, 1), F.slice("phrase", F.lit(3), F.size("phrase")))
     longest = phrases.select(F.explode(F.array("prefix", rest)).alias("phrase"), "a").groupBy("phrase").agg(F.max("a").alias("most"))
     kept = phrases.join(longest, "phrase", "left").where(
@@ -317,8 +270,8 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     cuts = kept.select("phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 2)).alias("k")).select(
         "phrase", "a", "k", F.slice("phrase", F.lit(1), F.col("k") + 1).alias("left"),
         F.concat(F.slice("phrase", 1, 1), F.slice("phrase", F.col("k") + 2, F.size("phrase"))).alias("right"))
-    scored = (cuts.join(totals.select(F.col("phrase").alias("left"), F.col("total").alias("l")), "left")
-              .join(totals.select(F.col("phrase").alias("right"), F.col("total").alias("r")), "right")
+    scored = (cuts.join(counted.select(F.col("phrase").alias("left"), F.col("a").alias("l")), "left")
+              .join(counted.select(F.col("phrase").alias("right"), F.col("a").alias("r")), "right")
               .withColumn("score", F.expr("cast(a as decimal(20,0)) * 2000000 div (l + r)"))
               .groupBy("phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     scored = cut_lineage(_best(scored, F.rank(), F.col("phrase")[0], F.desc("cut.score"), F.desc("a"), most=most), "scored")
@@ -326,8 +279,8 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     said = F.posexplode(F.slice("phrase", F.lit(2), F.size("phrase"))).alias("place", "key")
     places = scored.select("phrase", "a", "cut", said)
     spelled = places.join(cut_lineage(spell(told.select("text"), places.select("key").distinct()), "spelled"), "key")
-    names = spoken.select("lang").distinct().select("lang", F.array(F.xxhash64("lang")).alias("phrase"))
-    tongues = names.join(totals, "phrase").select("lang", F.col("phrase")[0].alias("tongue"), F.col("total").alias("n"))
+    names = spoken.select("lang").distinct().select("lang", F.xxhash64("lang").alias("tongue"))
+    tongues = names.join(stripes[0].groupBy(F.col("prefix")[0].alias("tongue")).agg(F.sum("total").alias("n")), "tongue")
     written = (spelled.groupBy("phrase", "a", "cut").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
                .withColumn("tongue", F.col("phrase")[0]).withColumn("phrase", F.array_join("words.word", " "))
                .join(tongues, "tongue"))
