@@ -69,6 +69,16 @@ def test_changed_passages_are_found(spark):
     assert found == {(1000 + i, i) for i in range(200)}
 
 
+def test_passage_whose_short_seeds_occur_first_elsewhere(spark):
+    passage = [f"p{i}" for i in range(60)]
+    rows = [(i, " ".join([f"a{i}", *passage[i : i + 4], f"b{i}"])) for i in range(57)]
+    rows += [(100, " ".join(["c"] + passage + ["d"])), (101, " ".join(["e", "f"] + passage))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {tuple(r) for r in substring_dedup.repeated_passages(number_rows(docs)).select(
+        "doc_id", "source_id", "first_word", "n_words", "n_equal").collect()}
+    assert found == {(101, 100, 2, 60, 60)}
+
+
 def test_distant_match_does_not_hide_a_passage():
     a, b = np.arange(1, 201, dtype=np.uint32), np.arange(1001, 1201, dtype=np.uint32)
     b[20:75], b[130:134] = a[20:75], a[130:134]
