@@ -29,26 +29,38 @@ RUN_WORDS = 8
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 _SPACE = re.compile(r"[\s\x1c-\x1f]+")
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = set("nav footer aside form button head dialog menu".split())
-# Words in class, id or role that name a part around the article.
-AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|notices?|comments?|"
-    r"disqus|replies|sidebar|menu|navbar|nav|navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|"
-    r"newsletter|subscribe|popup|modal|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+# Names in class, id or role of a part around the article.
+AROUND = set("ad ads advert adverts advertisement advertisements advertising banner sponsor sponsored promo promotion cookie cookies consent "
+             "notice notices comment comments disqus replies sidebar menu navbar nav navigation breadcrumb breadcrumbs footer masthead share "
+             "sharing social related newsletter subscribe popup modal complementary contentinfo search".split())
+# Words that such a name may have beside it, as in site-footer; with any other word it names something else.
+BESIDE = set("area bar bottom box container form left links list main page right section site slot top widget wrapper".split())
+
+
+def is_around(attributes: str) -> tuple[bool, bool]:
+    """Whether an element's names say that it is a part around the article, and whether it is hidden."""
+    found = {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTE.finditer(attributes)}
+    names = [set(re.split("[-_]+", name)) for key in ("class", "id", "role") for name in found.get(key, "").lower().split()]
+    hidden = found.get("hidden", "false").lower() != "false" or bool(_UNSHOWN.search(found.get("style", "")))
+    return any(name & AROUND and name <= AROUND | BESIDE for name in names), hidden
 
 
 def blocks(page: str) -> tuple[list[str], bool]:
-    """Text blocks of a page in order, and whether an article holds them."""
+    """Text blocks of a page in order, and whether an article holds them.
+
+    Names of classes never drop the page's first article or what holds it.
+    """
     inside, outside = [], []
     text: list[str] = []
     article = 0
-    skipped, depth = "", 0
+    skipped, depth, nested, by_name = "", 0, 0, False
 
     def close() -> None:
         line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -69,24 +81,29 @@ def blocks(page: str) -> tuple[list[str], bool]:
                 depth += -1 if tag[2] else 1
                 if not depth:
                     skipped = ""
-            elif tag[2] and name in ("article", "main", "body"):
-                skipped, depth = "", 0
-            else:
                 continue
-            if skipped or name not in ("article", "main"):
+            if name not in ("article", "main", "body"):
+                continue
+            if name != "body" and (nested if tag[2] else not by_name or article or inside):
+                nested += -1 if tag[2] else 1
+                continue
+            if name == "body" and not tag[2]:
+                continue
+            skipped = ""  # it holds the first article, or was never closed
+            if name == "body":
                 continue
         if name == "br":
             text.append(" ")
         if name in INLINE and not tag[4]:
             continue
-        drop = not tag[2] and name not in VOID and (
-            name in DROPPED or name == "header" and not article
-            or name not in ("html", "body") and any(AROUND.search(x[1].strip("\"'")) for x in _NAMES.finditer(tag[4] or ""))
-            or bool(tag[4]) and bool(_HIDDEN.search(tag[4])))
+        around, hidden = is_around(tag[4]) if tag[4] and not tag[2] and name not in VOID else (False, False)
+        by_name = around and name not in ("html", "body") and (name not in ("article", "main") or bool(article or inside))
+        drop = by_name or hidden or not tag[2] and (name in DROPPED or name == "header" and not article)
+        by_name = by_name and not hidden and name not in DROPPED
         if name not in INLINE or drop:
             close()
         if drop:
-            skipped, depth = name, 1
+            skipped, depth, nested = name, 1, 0
         elif name in ("article", "main"):
             article = max(0, article + (-1 if tag[2] else 1))
     if not skipped:

@@ -40,6 +40,12 @@ def parse(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1))
 
 
+def address(url: Column) -> Column:
+    """All of a URL after ``://``, its host with A-Z lower-cased; what the models read."""
+    rest = F.substring(url, F.locate("://", url) + 3, F.length(url))
+    return F.when(F.locate("://", url) > 0, F.concat(parse(url)[0], F.regexp_extract(rest, "(?s)^[^/?#]*(.*)", 1))).otherwise("")
+
+
 def apply_rules(host: Column, path: Column, rules: list[Rule]) -> tuple[Column, Column]:
     """Address and verdict of the longest fitting rule, null without one."""
     found, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -103,8 +109,8 @@ def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     host, path = parse(F.col("url"))
     rule, verdict = apply_rules(F.col("host"), F.col("path"), rules)
     rows = cut_lineage(
-        pages.select("page_id", host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row_tag"))
-        .withColumns({"rule": rule, "verdict": verdict, "address": F.concat("host", "path")}), "urls")
+        pages.select("page_id", host.alias("host"), path.alias("path"), address(F.col("url")).alias("address"), F.monotonically_increasing_id().alias("row_tag"))
+        .withColumns({"rule": rule, "verdict": verdict}), "urls")
     held = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
     known = rows.where("verdict IS NOT NULL")
     model = sized_lookup(fit(known.where(~held)))

@@ -176,6 +176,31 @@ def test_urls_judged_by_longest_rule_or_models(spark):
     assert (got[None].host, got[None].path, got[None].verdict) == ("", "", "allow")
 
 
+def test_urls_that_differ_after_the_question_mark(spark):
+    rules = [url_filter.Rule("allow", "good.org/"), url_filter.Rule("block", "bad.org/")]
+    urls = [f"http://good.org/a?page={i}" for i in range(40)] + [f"http://bad.org/a?casino={i}" for i in range(40)]
+    docs = spark.createDataFrame([(u, u) for u in [*urls, "http://x.net/a?page=7", "http://x.net/a?casino=7"]], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(docs, rules).collect()}
+    assert (got["http://x.net/a?page=7"], got["http://x.net/a?casino=7"]) == ("allow", "block")
+    assert url_filter.judge(docs.limit(0), rules).count() == 0
+
+
+def test_class_names_do_not_drop_the_article():
+    text = "<p>one</p>"
+    for page in (f'<div class="has-sidebar"><article>{text}</article></div>', f'<article class="post no-comments">{text}</article>',
+                 f'<div class="sidebar"><h2>x</h2><article>{text}</article></div>', '<article><p class="overflow-hidden">one</p></article>',
+                 '<article><p title="Hidden gems">one</p></article>', '<article><ul class="menu-items"><li>one</li></ul></article>',
+                 '<article><section id="search-for-truth">one</section></article>', f'<article class="related">{text}</article>',
+                 f'<article>{text}</article><div class="comments"><article>no</article></div>',
+                 f'<article>{text}<article class="comment">no</article></article>', f'<article>{text}<p hidden>no</p></article>',
+                 f'<article>{text}<div class="ad">no</div><div id="site-footer">no</div></article>',
+                 f'<article>{text}<p style="display: none">no</p></article>', f'<nav><article>no</article></nav><article>{text}</article>'):
+        assert html_text.blocks(page) == (["one"], True), page
+    for around in ('<article class="comment">no</article>', "<aside><article>no</article><main>no</main>no</aside>",
+                   '<div class="comments"><article>no</article>no<article>no</article></div>'):
+        assert html_text.blocks(f"<article>{text}{around}<p>two</p></article>") == (["one", "two"], True), around
+
+
 def test_page_text_without_its_surroundings(spark):
     foot = "<div>Read all about our terms and our privacy rules here today</div>"
     pages = [(1, "http://a/1", "<nav>m</nav><article><h1>T &amp; U</h1><p>x  <b>y</b><p>z<div class='comments'>no</div></article>"),
