@@ -1,8 +1,8 @@
 """Collocations: phrases of two to four words that occur together more than their parts suggest.
 
 Counts are kept in stripes: each prefix has an associative counter of the words
-that follow it.  A task gathers stripes for its texts; equal prefixes then meet
-and their stripes are merged element by element.  From the merged stripes come the
+that follow it.  A task gathers stripes for its texts and hands them on by range of
+prefixes; equal prefixes then meet and their stripes are merged element by element.  From the merged stripes come the
 counts of all phrases (a prefix and a word that follows), with them the totals of
 all longer prefixes, and how much of a phrase's occurrences its most frequent
 longer phrase covers.
@@ -40,6 +40,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 HELD_ENTRIES = 1 << 20
 # Stripes of prefixes that make up a thousandth of all words, so a thousand at most, are merged in parts.
 COMMON_SHARE, STRIPE_PARTS = 1000, 256
+# Stripes are merged in ranges, one for about so many bytes of text (as a power of 2), and 64 at least.
+RANGE_BYTES_LOG = 24
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
@@ -81,7 +83,18 @@ def to_stripes(keys: np.ndarray, parts: np.ndarray, phrases: np.ndarray, counts:
         ["key", "part", "prefix", "next", "count"])
 
 
-STRIPE = "key long, part int, prefix array<long>, next array<long>, count array<long>"
+def by_range(stripes: pa.RecordBatch, bits: int) -> pa.RecordBatch:
+    """One row for each of ``2 ** bits`` ranges of prefixes and parts, with all stripes in it."""
+    keys, parts = stripes.column("key").to_numpy().view(np.uint64), stripes.column("part").to_numpy().astype(np.uint64)
+    ranges = (longer(keys, parts) >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(ranges, kind="stable")
+    found, first = np.unique(ranges[order], return_index=True)
+    rows = stripes.take(pa.array(order)).to_struct_array()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found), pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), rows)], ["range", "stripes"])
+
+
+STRIPES = "range long, stripes array<struct<key: long, part: int, prefix: array<long>, next: array<long>, count: array<long>>>"
 
 
 def continued(texts: pa.Array, tongues: np.ndarray, size: int, known: Bitmap | None) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -113,8 +126,8 @@ def likely_phrases(docs: DataFrame, size: int, known: Bitmap, every: int) -> Bit
     return Bitmap(frequent_keys(docs, keys_of, LEAST_COUNT, every))
 
 
-def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray) -> Callable:
-    """Stripes of known prefixes of ``size`` words with what follows them and is likely to be frequent."""
+def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray, bits: int) -> Callable:
+    """Stripes, by range, of known prefixes of ``size`` words with what follows them and is likely to be frequent."""
     def found(texts: pa.Array, tongues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, columns = continued(texts, tongues, size, known)
         phrases = np.stack(columns, axis=1)
@@ -132,7 +145,7 @@ def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common
     def stripes(keys: np.ndarray, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         split = np.isin(keys, common) if size else np.ones(len(keys), bool)
         parts = np.where(split, phrases[:, -1] % np.uint64(STRIPE_PARTS), np.uint64(0)).astype(np.int32)
-        return to_stripes(keys, parts, phrases, counts)
+        return by_range(to_stripes(keys, parts, phrases, counts), bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -155,49 +168,29 @@ def count_stripes(size: int, known: Bitmap | None, likely: Bitmap | None, common
     return run
 
 
-def merge_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge stripes that arrive by prefix and part; entries below ``LEAST_COUNT`` stay in the total only."""
-    names = ["key", "part", "prefix", "next", "count"]
-
-    def merged(table: pa.Table) -> pa.RecordBatch:
-        whole = table.combine_chunks()
-        lists = {n: whole.column(n).combine_chunks() for n in names[2:]}
-        sizes = np.diff(lists["next"].offsets.to_numpy())
-        prefixes = lists["prefix"].flatten().to_numpy().view(np.uint64).reshape(len(whole), -1)
-        following = lists["next"].flatten().to_numpy().view(np.uint64)
-        return to_stripes(np.repeat(whole.column("key").to_numpy().view(np.uint64), sizes),
-                          np.repeat(whole.column("part").to_numpy(), sizes),
-                          np.column_stack([np.repeat(prefixes, sizes, axis=0), following]), lists["count"].flatten().to_numpy())
-
-    def frequent(stripes: pa.RecordBatch) -> pa.RecordBatch:
-        offsets = stripes.column("next").offsets.to_numpy()
-        offsets = offsets - offsets[0]
-        following, counts = (stripes.column(n).flatten().to_numpy() for n in ("next", "count"))
-        following = following.view(np.uint64)
-        keep = counts >= LEAST_COUNT
-        ends = np.append(0, np.cumsum(keep))[offsets].astype(np.int32)
-        keys = longer(np.repeat(stripes.column("key").to_numpy().view(np.uint64), np.diff(offsets)), following)
-        return pa.RecordBatch.from_arrays([
-            stripes.column("prefix"), pa.array(np.add.reduceat(counts, offsets[:-1])),
-            *(pa.ListArray.from_arrays(ends, v[keep].view(np.int64)) for v in (following, keys, counts))],
-            ["prefix", "total", "next", "key", "count"])
-
-    rest = None
-    for batch in batches:
-        if len(batch):
-            here = merged(pa.Table.from_batches([batch] if rest is None else [rest, batch]))
-            if len(here) > 1:
-                yield frequent(here.slice(0, len(here) - 1))
-            rest = here.slice(len(here) - 1)
-    if rest is not None:
-        yield frequent(rest)
-
-
-def read_stripes(docs: DataFrame, size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray) -> DataFrame:
+def merge_stripes(table: pa.Table) -> pa.Table:
+    """Merge all stripes of a range; entries below ``LEAST_COUNT`` stay in the total only."""
+    whole = pa.concat_arrays([rows.flatten() for rows in table.column("stripes").chunks])
+    key, part, prefix, following, counts = whole.flatten()
+    sizes = np.diff(following.offsets.to_numpy())
+    prefixes = prefix.flatten().to_numpy().view(np.uint64).reshape(len(whole), -1)
+    merged = to_stripes(np.repeat(key.to_numpy().view(np.uint64), sizes), np.repeat(part.to_numpy(), sizes),
+                        np.column_stack([np.repeat(prefixes, sizes, axis=0), following.flatten().to_numpy().view(np.uint64)]),
+                        counts.flatten().to_numpy())
+    offsets = merged.column("next").offsets.to_numpy()
+    following, counts = (merged.column(n).flatten().to_numpy() for n in ("next", "count"))
+    keep = counts >= LEAST_COUNT
+    ends = np.append(0, np.cumsum(keep))[offsets].astype(np.int32)
+    keys = longer(np.repeat(merged.column("key").to_numpy().view(np.uint64), np.diff(offsets)), following.view(np.uint64))
+    return pa.table([merged.column("prefix"), pa.array(np.add.reduceat(counts, offsets[:-1])),
+                     *(pa.ListArray.from_arrays(ends, v[keep].view(np.int64)) for v in (following, keys, counts))],
+                    ["prefix", "total", "next", "key", "count"])
+
+
+def read_stripes(docs: DataFrame, size: int, known: Bitmap | None, likely: Bitmap | None, common: np.ndarray, bits: int) -> DataFrame:
     """Merged stripes of prefixes of ``size`` words, written: prefix, total, and next, key and count of frequent phrases."""
-    found = docs.mapInArrow(count_stripes(size, known, likely, common), STRIPE)
-    together = found.repartition("key", "part").sortWithinPartitions("key", "part")
-    return cut_lineage(together.mapInArrow(
+    found = docs.mapInArrow(count_stripes(size, known, likely, common, bits), STRIPES)
+    return cut_lineage(found.groupBy("range").applyInArrow(
         merge_stripes, "prefix array<long>, total long, next array<long>, key array<long>, count array<long>"), "stripes")
 
 
@@ -249,14 +242,16 @@ def collocations(docs: DataFrame, most: int = 2000) -> DataFrame:
     """
     spoken = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     told = spoken.select("text", F.xxhash64("lang").alias("tongue"))
-    stripes = [read_stripes(told, 0, None, None, np.zeros(0, np.uint64))]
+    letters = told.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(6, (letters >> RANGE_BYTES_LOG).bit_length())
+    stripes = [read_stripes(told, 0, None, None, np.zeros(0, np.uint64), bits)]
     every = stripes[0].agg(F.sum("total")).first()[0] or 0
     for size in range(1, LONGEST):
         found = stripes[-1].select(F.explode(F.arrays_zip("key", "count")).alias("x")).select("x.*")
         common = found.where(F.col("count") >= max(1, every // COMMON_SHARE)).select("key").toArrow()
         known = Bitmap(found)
         likely = likely_phrases(told, size, known, every)
-        stripes.append(read_stripes(told, size, known, likely, common.column("key").to_numpy().view(np.uint64)))
+        stripes.append(read_stripes(told, size, known, likely, common.column("key").to_numpy().view(np.uint64), bits))
 
     counted = _union(s.select("prefix", F.explode(F.arrays_zip("next", "count")).alias("x")) for s in stripes).select(
         "prefix", F.concat("prefix", F.array("x.next")).alias("phrase"), F.col("x.count").alias("a"))

@@ -131,3 +131,19 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     assert got == phrases_by_counting(rows, 50)
     assert "as soon as possible" in {r[2] for r in got} and "as soon as" not in {r[2] for r in got}
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_collocations_do_not_depend_on_batches(spark):
+    """Counts stay whole however few rows reach a task at once, as on tables with many prefixes."""
+    rng = random.Random(4)
+    rows = [(" ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(150)), rng.choice(["en", "de", "fr"]))
+            for _ in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = sorted(map(tuple, collocations.collocations(docs).collect()))
+    finally:
+        spark.conf.set(size, before)
+    assert got == phrases_by_counting(rows, 2000)
