@@ -249,3 +249,8 @@ def test_sized_lookup_broadcasts_only_within_both_bounds(spark, capsys):
             assert ("BroadcastHashJoin" in capsys.readouterr().out) is broadcast
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_projection_works_out_its_point_on_the_sphere_once(spark):
+    """Repeated in each term of the series, it makes generated code that is too long to be compiled."""
+    assert repr(project(F.col("lat"), F.col("lon"))).lower().count("atan2") == 1
