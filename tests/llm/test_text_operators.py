@@ -79,6 +79,28 @@ def test_passage_whose_short_seeds_occur_first_elsewhere(spark):
     assert found == {(101, 100, 2, 60, 60)}
 
 
+def test_places_of_seeds_travel_as_small_differences():
+    place = np.arange(5000) * 3 + 1_000_000
+    tag = np.repeat([7 << 33, 8 << 33], 2500)
+    blob = substring_dedup.pack(place, tag, -place)
+    assert len(blob) < len(place)
+    got, sizes = substring_dedup.unpack(pa.chunked_array([[blob, substring_dedup.pack(place[:2], tag[:2], tag[:2])]]), 3)
+    assert sizes.tolist() == [5000, 2]
+    assert (got == np.stack([np.append(place, place[:2]), np.append(tag, tag[:2]), np.append(-place, tag[:2])])).all()
+
+
+def test_chains_with_too_few_agreeing_words_are_not_aligned():
+    text = np.arange(1, 101, dtype=np.uint32)
+    unlike = np.append(text[:30], text[30:] + 1000).astype(np.uint32)
+    shifted = np.concatenate([text[:30], text[:3] + 2000, text[30:]]).astype(np.uint32)
+    sources = [text, unlike, shifted]
+    one = np.array([10], np.int32).tobytes()
+    part = pa.record_batch({"words": [text.tobytes()] * 3, "source_words": [s.tobytes() for s in sources], "x": [one] * 3, "y": [one] * 3,
+                            "begin": pa.array([0] * 3, pa.int32()), "source_begin": pa.array([0] * 3, pa.int32())})
+    at = np.array([10])
+    assert substring_dedup.promising(part).tolist() == [bool(substring_dedup.passages(text, s, at, at)) for s in sources] == [True, False, True]
+
+
 def test_distant_match_does_not_hide_a_passage():
     a, b = np.arange(1, 201, dtype=np.uint32), np.arange(1001, 1201, dtype=np.uint32)
     b[20:75], b[130:134] = a[20:75], a[130:134]
