@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from atlaspark.llm.rows import number_rows, texts, without
 from atlaspark.llm.words import plain_text, text_bytes
 from atlaspark.operators.joins import sized_lookup
-from atlaspark.session import cut_lineage
+from atlaspark.session import cut_lineage, settled
 
 CHUNK_BYTES = 1 << 16
 # Primes below 2^31: a product with a byte, summed over a chunk, fits in 64 bits.
@@ -129,4 +129,4 @@ def _collisions(rows: DataFrame, marked: DataFrame) -> DataFrame:
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one for each text, with all their columns."""
     rows = number_rows(docs)
-    return without(rows, duplicate_groups(rows).where("NOT kept"))
+    return without(rows, settled(lambda: duplicate_groups(rows).where("NOT kept").select("row_tag"), "copies"))

@@ -24,7 +24,7 @@ from atlaspark.llm.components import components
 from atlaspark.llm.rows import number_rows, texts, without
 from atlaspark.llm.words import mix, plain_text, shingle_sets, slices
 from atlaspark.operators.joins import sized_lookup
-from atlaspark.session import cut_lineage
+from atlaspark.session import cut_lineage, settled
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 20, 6
@@ -187,4 +187,4 @@ def near_duplicates(rows: DataFrame, threshold: int = 85) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
     """The rows of ``docs`` that stay, one for each group of near duplicates, with all their columns."""
     rows = number_rows(docs)
-    return without(rows, near_duplicates(rows, threshold).where("NOT kept"))
+    return without(rows, settled(lambda: near_duplicates(rows, threshold).where("NOT kept").select("row_tag"), "near-copies"))
